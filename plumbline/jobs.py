@@ -6,18 +6,26 @@ Every function takes a SparkSession and the folder holding the source tables
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.plans import scores
+from plumbline.plans import reports, runs, scores
 from plumbline.plans.audit import Audit
+from plumbline.plans.section_model import file_section_model as _file_section_model
 from plumbline.sources import ingest
-from plumbline.sources.tables import load_sources
+from plumbline.streaming.export_counts import weekly_export_counts_streaming
+from plumbline.streaming.scorecard_stream import scorecard_streaming
+
+__all__ = ["scorecard_streaming", "weekly_export_counts_streaming"]
 
 
 def audit_of(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> Audit:
-    return Audit(load_sources(spark, source_dir), run_ts)
+    return Audit(runs.sources_of(spark, source_dir), run_ts)
+
+
+def load_sources(spark: SparkSession, source_dir: str):
+    return runs.sources_of(spark, source_dir)
 
 
 # ---------------------------------------------------------------- extracts
@@ -197,3 +205,217 @@ def score_families(spark: SparkSession, source_dir: str) -> DataFrame:
 def scorecard(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """The scorecard of every scored project and section, computed without writing anything."""
     return scores.scorecard(audit_of(spark, source_dir, run_ts))
+
+
+
+# ---------------------------------------------------------------- runs
+weekly_scorecard = runs.weekly_scorecard
+project_scorecard = runs.project_scorecard
+scorecard_history_merge = runs.scorecard_history_merge
+changed_project_scorecard = runs.changed_project_scorecard
+scorecard_as_of = runs.scorecard_as_of
+source_snapshot = runs.source_snapshot
+
+
+# ---------------------------------------------------------------- reports
+def parameter_usage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rendered value rows per parameter definition, to find defined-but-unused parameters."""
+    return reports.parameter_usage_counts(audit_of(spark, source_dir))
+
+
+def master_file_presence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Master files, master base points and master levels per active project."""
+    return reports.master_file_presence(audit_of(spark, source_dir))
+
+
+def latest_model_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current export of each model name per project."""
+    return reports.latest_model_versions(load_sources(spark, source_dir))
+
+
+def model_version_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Element and value row changes of each re-export against the previous export."""
+    return reports.model_version_deltas(load_sources(spark, source_dir))
+
+
+def stale_models(spark: SparkSession, source_dir: str, run_ts: datetime | None = None,
+                 max_age_days: int = 28) -> DataFrame:
+    """Current models of active projects not re-exported within `max_age_days` before the run."""
+    src = load_sources(spark, source_dir)
+    return reports.stale_models(Audit(src), run_ts or runs.newest_export(src), max_age_days)
+
+
+def scorecard_week_over_week(spark: SparkSession, source_dir: str, run_ts: datetime | None = None,
+                             previous_ts: datetime | None = None) -> DataFrame:
+    """Each scorecard measure against the previous weekly run (the data as of a week earlier)."""
+    src = load_sources(spark, source_dir)
+    run_ts = run_ts or runs.newest_export(src)
+    previous_ts = previous_ts or (run_ts - timedelta(days=7))
+    current = scores.scorecard(Audit(src, run_ts))
+    previous = runs.scorecard_as_of(spark, source_dir, previous_ts)
+    return reports.week_over_week(current, previous)
+
+
+def project_section_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files, names, elements and last export per project and section."""
+    return reports.project_section_matrix(audit_of(spark, source_dir))
+
+
+def finding_counts_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Findings of each kind per model file."""
+    return reports.finding_counts_by_file(audit_of(spark, source_dir))
+
+
+def family_usage_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Portfolio-wide use of each family version and its status class."""
+    return reports.family_usage_inventory(audit_of(spark, source_dir))
+
+
+def family_version_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Models on an outdated family version with the newest approved version."""
+    return reports.family_version_gaps(audit_of(spark, source_dir))
+
+
+def unused_registry_families(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approved registry families no model of an active project uses."""
+    return reports.unused_registry_families(audit_of(spark, source_dir))
+
+
+def problem_families_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Families that lower the family score, per project and section."""
+    return reports.problem_families_by_project(audit_of(spark, source_dir))
+
+
+def shared_parameter_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GUIDs listed twice and names given to several GUIDs in the registry."""
+    return reports.shared_parameter_conflicts(audit_of(spark, source_dir))
+
+
+def parameter_guid_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shared parameters whose GUID and name disagree with the registry."""
+    return reports.parameter_guid_mismatches(audit_of(spark, source_dir))
+
+
+def similar_parameter_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parameter names in one model differing only by case, spaces or trailing digits."""
+    return reports.similar_parameter_names(audit_of(spark, source_dir))
+
+
+def family_name_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Family names of a project equal after normalising case, separators and copy numbers."""
+    return reports.family_name_near_duplicates(audit_of(spark, source_dir))
+
+
+def parameter_fill_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of counted elements per category carrying a filled value of each parameter."""
+    return reports.parameter_fill_rates(audit_of(spark, source_dir))
+
+
+def approx_parameter_fill_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill rates from approximate distinct counts."""
+    return reports.approx_parameter_fill_rates(audit_of(spark, source_dir))
+
+
+def approx_family_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Family score from approximate distinct counts of family keys."""
+    return reports.approx_family_share(audit_of(spark, source_dir))
+
+
+def top_values_per_parameter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most frequent values of each named parameter per project."""
+    return reports.top_values_per_parameter(audit_of(spark, source_dir))
+
+
+def coordinate_deviations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coordinate differences of working base points from the master base point."""
+    return reports.coordinate_deviations(audit_of(spark, source_dir))
+
+
+def level_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How consistently the models place each level name of a project."""
+    return reports.level_consistency(audit_of(spark, source_dir))
+
+
+def level_elevation_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Levels off the project's typical storey grid."""
+    return reports.level_elevation_outliers(audit_of(spark, source_dir))
+
+
+def dangling_references(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Rows pointing to missing files, types, families, categories, elements or parameters.
+
+    The failing rows of each check are written under `quarantine_dir` (default: a new folder
+    below the shared checkpoint folder).
+    """
+    from plumbline.session import fresh_dir
+
+    return reports.dangling_references(load_sources(spark, source_dir),
+                                       quarantine_dir or fresh_dir(spark, "quarantine"))
+
+
+def repeated_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exactly repeated rows and identity conflicts in each source."""
+    return reports.repeated_source_rows(load_sources(spark, source_dir))
+
+
+def workset_element_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elements and value rows per model and workset."""
+    return reports.workset_element_counts(audit_of(spark, source_dir))
+
+
+def category_element_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed elements per project, section and category, counted and not counted."""
+    return reports.category_element_counts(audit_of(spark, source_dir))
+
+
+def scorecard_by_region(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Scorecard rolled up by region and housing class of the distribution sheet."""
+    return reports.scorecard_by_region(audit_of(spark, source_dir, run_ts))
+
+
+def section_owner_scorecard(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Scorecard rows with the party responsible for the section."""
+    return reports.section_owner_scorecard(audit_of(spark, source_dir, run_ts))
+
+
+def project_health_ranking(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """The ten projects with the most audit errors."""
+    return reports.project_health_ranking(audit_of(spark, source_dir, run_ts))
+
+
+def family_scope_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scoped families that no model of the section uses."""
+    return reports.family_scope_gaps(audit_of(spark, source_dir))
+
+
+def linked_model_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Models each model reaches through chains of links, with the shortest chain length."""
+    return reports.linked_model_reach(audit_of(spark, source_dir))
+
+
+def category_roots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top-level category of every category."""
+    return reports.category_roots(load_sources(spark, source_dir))
+
+
+def family_copy_roots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The original a copied family name descends from."""
+    return reports.family_copy_roots(audit_of(spark, source_dir))
+
+
+def approx_similar_family_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Similar family-name pairs within a project by character trigram overlap."""
+    from plumbline.operators.similarity import similar_names
+
+    names = audit_of(spark, source_dir).model_elements.select("project_id", "family_name")
+    return similar_names(names, ["project_id"], "family_name")
+
+
+def file_section_model(spark: SparkSession, source_dir: str, seed: int = 7) -> DataFrame:
+    """Section predicted from name and content for every model file."""
+    return _file_section_model(load_sources(spark, source_dir), seed)
+
+
+def element_parameter_matrix(spark: SparkSession, source_dir: str, category_name: str | None = None) -> DataFrame:
+    """One row per counted element, one column per parameter name."""
+    return reports.element_parameter_matrix(audit_of(spark, source_dir), category_name)

@@ -55,9 +55,12 @@ def timestamp_literal(ts: datetime) -> Column:
 class Audit:
     """All tables of one audit run over `sources`, scored at `run_ts`."""
 
-    def __init__(self, sources: Sources, run_ts: datetime | None = None):
+    def __init__(self, sources: Sources, run_ts: datetime | None = None, instance_usage: DataFrame | None = None):
+        """`instance_usage`, when given, replaces the distinct (file_id, parameter_id) pairs of
+        instance values; a streaming run passes the pairs it has staged so far."""
         self.src = sources
         self._run_ts = run_ts
+        self._instance_usage = instance_usage
 
     # ------------------------------------------------------------------ run time
     @cached_property
@@ -176,7 +179,8 @@ class Audit:
     @cached_property
     def used_parameters(self) -> DataFrame:
         """(project_id, parameter_id) pairs that occur in some rendered value row."""
-        inst = self.src.instance_values.select("file_id", "parameter_id").distinct()
+        inst = (self._instance_usage if self._instance_usage is not None
+                else self.src.instance_values.select("file_id", "parameter_id").distinct())
         typ = (self.src.type_values.select("file_id", "element_id", "parameter_id")
                .join(self._typed_type_keys, ["file_id", "element_id"], "left_semi")
                .select("file_id", "parameter_id").distinct())
@@ -255,6 +259,22 @@ class Audit:
                  | F.col("value").isin(list(ANCHOR_VALUES)))
         return materialize(rendered.where(exact).withColumnRenamed("_checked_name", "parameter_name"))
 
+    def value_candidates(self, instance_values: DataFrame) -> DataFrame:
+        """Instance value rows that some check may read, decided from static tables only.
+
+        A superset of what `audit_values` and the link worksets keep: rows of a parameter id that
+        some definition of the project names as a checked name (or the workset), parameter 5, and
+        rows carrying an anchor text. Used to stage streamed values without knowing all of them.
+        """
+        wanted = list(CHECKED_NAMES) + [rules.WORKSET_NAME]
+        ids = small_side(self.parameter_definitions.where(F.col("parameter_name").isin(wanted))
+                         .select("project_id", "parameter_id").distinct().withColumn("_wanted", F.lit(True)))
+        rows = instance_values.join(self._file_keys.select("file_id", "project_id"), "file_id")
+        rows = rows.join(ids, ["project_id", "parameter_id"], "left")
+        anchor = F.col("value_str").isin(list(ANCHOR_VALUES)) | F.col("as_value_str").isin(list(ANCHOR_VALUES))
+        keep = F.col("_wanted").isNotNull() | (F.col("parameter_id") == rules.IN_PLACE_PARAMETER_ID) | anchor
+        return rows.where(keep).select(*instance_values.columns)
+
     # ------------------------------------------------------------------ base points
     @cached_property
     def _base_points(self) -> DataFrame:
