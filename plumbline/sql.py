@@ -1,6 +1,8 @@
 """DuckDB SQL stating what some queries return, over views named like the source tables.
 
-Tests run each statement on the same Parquet files and compare it with the Spark result.
+Each `<query>.sql` file in `plans/oracle` continues the shared `WITH` list of
+`_audit_ctes.sql` with its final SELECT. Tests run the statements on the same Parquet files
+and compare them with the Spark results.
 """
 
 from __future__ import annotations
@@ -9,8 +11,11 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text, from the .sql files shipped beside the plans."""
-    folder = resources.files("plumbline") / "oracle"
-    if not folder.is_dir():
-        return {}
-    return {f.name[:-4]: f.read_text(encoding="utf-8") for f in folder.iterdir() if f.name.endswith(".sql")}
+    """Query name -> complete SQL text."""
+    folder = resources.files("plumbline") / "plans" / "oracle"
+    prelude = (folder / "_audit_ctes.sql").read_text(encoding="utf-8")
+    out = {}
+    for f in folder.iterdir():
+        if f.name.endswith(".sql") and not f.name.startswith("_"):
+            out[f.name[:-4]] = prelude + "\n" + f.read_text(encoding="utf-8")
+    return out
