@@ -22,12 +22,15 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a reused intermediate to the shared checkpoint folder and read it back.
+    """Write a reused intermediate as Parquet under the shared checkpoint folder and read it back.
 
-    Later plans start from the written files, so a table that feeds several checks is
-    computed once, and a lost executor re-reads it instead of recomputing its lineage.
+    Later plans start from the written files (one pass to write, column pruning and filter
+    pushdown when read), so a table that feeds several checks is computed once, and a lost
+    executor re-reads it instead of recomputing its lineage.
     """
-    from plumbline.session import checkpoint_dir
+    from plumbline.session import fresh_dir
 
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "intermediate")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
