@@ -102,7 +102,7 @@ def project_scorecard(spark: SparkSession, source_dir: str, project_name: str |
     target = named.select("project_id")
     files = src.model_files.join(target, "project_id", "left_semi")
     audit = Audit(restrict_files(src, files), run_ts)
-    return scores.scorecard(audit).join(target, "project_id", "left_semi")
+    return scores.scorecard(audit).join(target, "project_id", "left_semi").select(*scores.SCORECARD_COLUMNS)
 
 
 def changed_project_scorecard(spark: SparkSession, source_dir: str, since_ts: datetime | None = None,
@@ -119,7 +119,8 @@ def changed_project_scorecard(spark: SparkSession, source_dir: str, since_ts: da
     audit = Audit(restrict_files(src, files), run_ts)
     rows = scores.scorecard(audit)
     merged = merge_run(history_table(spark, history_path), rows, audit.run_ts_col)
-    return merged.where(F.col("datetime") == audit.run_ts_col).join(changed, "project_id", "left_semi")
+    return (merged.where(F.col("datetime") == audit.run_ts_col).join(changed, "project_id", "left_semi")
+            .select(*scores.SCORECARD_COLUMNS))
 
 
 def latest_files(model_files: DataFrame, as_of: datetime | None = None) -> DataFrame:
