@@ -22,12 +22,23 @@ SCORECARD_SCHEMA = StructType(
     + [StructField("correct_family", DoubleType())]
 )
 
-# Finding tables written by every weekly run, so each score can be explained row by row.
-FINDING_TABLES = (
-    "rejected_projects", "coordinate_findings", "link_workset_findings", "duplicate_parameters",
-    "export_view_findings", "level_findings", "parameter_origins", "unique_parameters", "family_statuses",
-    "section_spine",
-)
+# Finding tables written by every weekly run, so each score can be explained row by row
+# (folder name -> audit table; family statuses keep the element's filtration and section).
+FINDING_TABLES = {
+    "rejected_projects": "rejected_projects",
+    "coordinate_findings": "coordinate_findings",
+    "link_workset_findings": "link_workset_findings",
+    "duplicate_parameters": "duplicate_parameters",
+    "export_view_findings": "export_view_findings",
+    "level_findings": "level_findings",
+    "levels_not_in_master": "levels_not_in_master",
+    "level_name_mismatches": "level_name_mismatches",
+    "duplicate_elevations": "duplicate_elevations",
+    "parameter_origins": "parameter_origins",
+    "unique_parameters": "unique_parameters",
+    "family_statuses": "_family_statuses",
+    "section_spine": "section_spine",
+}
 
 
 def sources_of(spark: SparkSession, source_dir: str) -> Sources:
@@ -69,8 +80,12 @@ def weekly_scorecard(spark: SparkSession, source_dir: str, run_ts: datetime | No
     audit = Audit(src, run_ts or newest_export(src))
     out = (output_dir or work_dir(spark, "weekly")).rstrip("/")
     stamp = run_stamp(audit.run_ts)
-    for name in FINDING_TABLES:
-        getattr(audit, name).write.mode("overwrite").parquet(f"{out}/findings/{name}/run={stamp}")
+    for folder, table in FINDING_TABLES.items():
+        path = f"{out}/findings/{folder}/run={stamp}"
+        df = getattr(audit, table)
+        df.write.mode("overwrite").parquet(path)
+        # Score from what was written: each finding is computed once and the scores explain it.
+        audit.__dict__[table] = spark.read.schema(df.schema).parquet(path)
     rows = scores.scorecard(audit)
     history = merge_run(history_table(spark, history_path or f"{out}/history"), rows, audit.run_ts_col)
     return history.where(F.col("datetime") == audit.run_ts_col)

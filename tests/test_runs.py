@@ -50,7 +50,7 @@ def test_weekly_run_writes_findings_and_history(spark, sf001):
     assert a == b == _rows(jobs.scorecard(spark, sf001, ts))
     assert runs.history_table(spark, f"{out}/history").read().count() == len(a)
     for name in runs.FINDING_TABLES:
-        assert spark.read.parquet(f"{out}/findings/{name}/run={runs.run_stamp(ts)}") is not None
+        assert spark.read.parquet(f"{out}/findings/{name}/run={runs.run_stamp(ts)}").columns
 
 
 def test_project_scorecard_matches_weekly(spark, sf001):
