@@ -483,7 +483,13 @@ def category_element_counts(audit: Audit) -> DataFrame:
     families = (e.where(F.col("family_name").isNotNull()).select("project_id", "section", "category_name",
                                                                   "family_name").distinct()
                 .groupBy("project_id", "section", "category_name").agg(F.count(F.lit(1)).alias("families")))
-    out = counts.join(families, ["project_id", "section", "category_name"], "left")
+    keys = ["project_id", "section", "category_name"]
+    fam = families.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "families")
+    cond = None
+    for k in keys:
+        c = counts[k].eqNullSafe(fam[f"_f_{k}"])
+        cond = c if cond is None else cond & c
+    out = counts.join(fam, cond, "left")
     return out.select("project_id", "section", "category_name", F.col("elements").cast("long"),
                       F.col("counted").cast("long"), F.coalesce("families", F.lit(0)).cast("long").alias("families"))
 
