@@ -1,7 +1,7 @@
 """Learn a model's design section from its name and content.
 
-Files whose name carries a section code are labelled by the naming rule; a multinomial
-logistic regression over hashed tokens (name parts, element categories, family names) then
+Files whose name carries a section code are labelled by the naming rule; a multinomial naive
+Bayes model over hashed token counts (name parts, element categories, family names) then
 predicts a section for every file, including those the rule leaves as "other". Features are
 built with DataFrame operations per file; training and scoring run in Spark ML.
 """
@@ -9,7 +9,7 @@ built with DataFrame operations per file; training and scoring run in Spark ML.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -20,20 +20,31 @@ from plumbline.functions.values import section_of
 from plumbline.sources.tables import Sources
 
 
+# Each name token counts as this many occurrences: the name is the strongest evidence of a
+# section, the element categories and families only support it.
+NAME_WEIGHT = 20
+
+
 def file_tokens(src: Sources) -> DataFrame:
-    """One row per model file with its bag of tokens."""
+    """One row per model file with its bag of tokens.
+
+    Name parts without digits (split on separators) are weighted by NAME_WEIGHT; each distinct element category
+    and family of the file counts once, so large models do not outvote their names.
+    """
     files = src.model_files.select("file_id", "file_name")
     name_parts = F.split(F.lower(F.coalesce(F.col("file_name"), F.lit(""))), r"[_\-\s.]+")
-    name_tokens = files.select("file_id", F.explode(name_parts).alias("t")).where(F.col("t") != "").select(
-        "file_id", F.concat(F.lit("name:"), "t").alias("t"))
+    # Parts with digits are project, building or revision numbers, not section evidence.
+    name_tokens = files.select("file_id", F.explode(name_parts).alias("t")).where(F.col("t").rlike("^[^0-9]+$")).select(
+        "file_id", F.concat(F.lit("name:"), "t").alias("t"), F.lit(NAME_WEIGHT).alias("n"))
     elements = src.element_instances.select("file_id", "category_id", "type_id")
     cats = elements.join(src.categories.select("category_id", "category_name"), "category_id").select(
         "file_id", F.concat(F.lit("cat:"), F.col("category_name")).alias("t"))
     fams = elements.join(src.element_types.select("file_id", "type_id", "family_name"), ["file_id", "type_id"]).where(
         F.col("family_name").isNotNull()).select("file_id", F.concat(F.lit("fam:"), F.col("family_name")).alias("t"))
-    tokens = name_tokens.unionByName(cats).unionByName(fams)
-    bags = tokens.groupBy("file_id", "t").agg(F.count(F.lit(1)).alias("n")).groupBy("file_id").agg(
-        F.flatten(F.collect_list(F.array_repeat("t", F.least(F.col("n"), F.lit(50)).cast("int")))).alias("tokens"))
+    content = cats.unionByName(fams).distinct().withColumn("n", F.lit(1))
+    tokens = name_tokens.unionByName(content)
+    bags = tokens.groupBy("file_id").agg(
+        F.flatten(F.collect_list(F.array_repeat("t", F.col("n")))).alias("tokens"))
     return files.join(bags, "file_id", "left").select(
         "file_id", section_of("file_name").alias("rule_section"),
         F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"))
@@ -51,8 +62,8 @@ def file_section_model(src: Sources, seed: int = 7, folds: int = 5) -> DataFrame
     train = labelled.where(~held_out)
     indexer = StringIndexer(inputCol="rule_section", outputCol="label").fit(train)
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16)
-    lr = LogisticRegression(maxIter=100, regParam=0.01, family="multinomial")
-    model = Pipeline(stages=[tf, lr]).fit(indexer.transform(train))
+    nb = NaiveBayes(modelType="multinomial", smoothing=1.0)
+    model = Pipeline(stages=[tf, nb]).fit(indexer.transform(train))
     labels = indexer.labels
     scored = model.transform(data)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_section", labels=labels)
