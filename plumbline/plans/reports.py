@@ -18,6 +18,7 @@ from plumbline.functions.values import render_value
 from plumbline.operators.copies import suffix_chains
 from plumbline.operators.graph import chain_roots, reachability
 from plumbline.plans import scores
+from plumbline.plans.attempts import write_attempt
 from plumbline.plans.audit import Audit
 from plumbline.sources import ingest
 from plumbline.sources.schemas import FILE_SCOPED, IDENTITY_COLUMNS
@@ -439,7 +440,7 @@ def dangling_references(src: Sources, quarantine_dir: str | None = None) -> Data
     for check, table, failing in checks:
         tagged = failing.join(files, "file_id", "left")
         if quarantine_dir:
-            tagged.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/{check}/{table}")
+            write_attempt(tagged, f"{quarantine_dir.rstrip('/')}/{check}/{table}")
         counts.append(tagged.groupBy("project_id").agg(F.count(F.lit(1)).alias("failing_rows"))
                       .select(F.lit(check).alias("check"), "project_id", "failing_rows"))
     out = counts[0]

@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from plumbline.plans import scores
 from plumbline.plans.audit import Audit, timestamp_literal
+from plumbline.plans.attempts import read_latest, write_attempt
 from plumbline.plans.history import VersionedTable, merge_run
 from plumbline.session import apply_audit_conf, work_dir
 from plumbline.sources.schemas import FILE_SCOPED, SHARED
@@ -74,18 +75,18 @@ def weekly_scorecard(spark: SparkSession, source_dir: str, run_ts: datetime | No
     """The weekly audit: write every finding table of the run, merge the scorecard into history.
 
     Returns the scorecard rows of this run as committed to the history. Rerunning the same
-    run_ts rewrites the run's own finding folders and replaces its history rows.
+    run_ts writes a new attempt of the run's finding folders (readers take the newest committed
+    attempt) and replaces its history rows.
     """
     src = sources_of(spark, source_dir)
     audit = Audit(src, run_ts or newest_export(src))
     out = (output_dir or work_dir(spark, "weekly")).rstrip("/")
     stamp = run_stamp(audit.run_ts)
     for folder, table in FINDING_TABLES.items():
-        path = f"{out}/findings/{folder}/run={stamp}"
         df = getattr(audit, table)
-        df.write.mode("overwrite").parquet(path)
+        written = write_attempt(df, f"{out}/findings/{folder}/run={stamp}")
         # Score from what was written: each finding is computed once and the scores explain it.
-        audit.__dict__[table] = spark.read.schema(df.schema).parquet(path)
+        audit.__dict__[table] = spark.read.schema(df.schema).parquet(written)
     rows = scores.scorecard(audit)
     history = merge_run(history_table(spark, history_path or f"{out}/history"), rows, audit.run_ts_col)
     return history.where(F.col("datetime") == audit.run_ts_col)
@@ -166,7 +167,8 @@ def source_snapshot(spark: SparkSession, source_dir: str, run_ts: datetime | Non
 
     Project-scoped tables are written under `project_id=` folders (the project of their file,
     null when the file is unknown); shared tables are written whole. A rerun of the same
-    run_ts overwrites only that run's folder.
+    run_ts writes a new attempt inside that run's folder only; the newest committed attempt
+    is the snapshot.
     """
     src = sources_of(spark, source_dir)
     run_ts = run_ts or newest_export(src)
@@ -177,19 +179,26 @@ def source_snapshot(spark: SparkSession, source_dir: str, run_ts: datetime | Non
         df = src.table(name)
         path = f"{root}/{name}"
         if name in ("projects", "model_files"):
-            df.write.mode("overwrite").partitionBy("project_id").parquet(path)
-            back = spark.read.parquet(path)
+            back = spark.read.parquet(write_attempt(df, path, ["project_id"]))
         elif name in FILE_SCOPED:
-            tagged = df.join(file_projects, "file_id", "left")
-            tagged.select(*df.columns, "project_id").write.mode("overwrite").partitionBy("project_id").parquet(path)
-            back = spark.read.parquet(path)
+            tagged = df.join(file_projects, "file_id", "left").select(*df.columns, "project_id")
+            back = spark.read.parquet(write_attempt(tagged, path, ["project_id"]))
         else:
             assert name in SHARED
-            df.write.mode("overwrite").parquet(path)
-            back = spark.read.parquet(path).withColumn("project_id", F.lit(None).cast("long"))
+            back = spark.read.parquet(write_attempt(df, path)).withColumn("project_id", F.lit(None).cast("long"))
         counts.append(back.groupBy("project_id").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), "project_id", "rows"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def read_snapshot(spark: SparkSession, snapshot_root: str, run_ts: datetime, name: str) -> DataFrame | None:
+    """One table of a run's snapshot: the newest committed attempt."""
+    return read_latest(spark, f"{snapshot_root.rstrip('/')}/run={run_stamp(run_ts)}/{name}")
+
+
+def read_findings(spark: SparkSession, output_dir: str, run_ts: datetime, name: str) -> DataFrame | None:
+    """One finding table of a weekly run: the newest committed attempt."""
+    return read_latest(spark, f"{output_dir.rstrip('/')}/findings/{name}/run={run_stamp(run_ts)}")

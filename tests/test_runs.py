@@ -49,8 +49,16 @@ def test_weekly_run_writes_findings_and_history(spark, sf001):
     b = _rows(jobs.weekly_scorecard(spark, sf001, ts, output_dir=out))
     assert a == b == _rows(jobs.scorecard(spark, sf001, ts))
     assert runs.history_table(spark, f"{out}/history").read().count() == len(a)
+    attempts = {}
     for name in runs.FINDING_TABLES:
-        assert spark.read.parquet(f"{out}/findings/{name}/run={runs.run_stamp(ts)}").columns
+        assert runs.read_findings(spark, out, ts, name) is not None
+        from plumbline.plans.attempts import committed_attempts
+
+        attempts[name] = committed_attempts(spark, f"{out}/findings/{name}/run={runs.run_stamp(ts)}")
+    # The rerun wrote a second attempt and left the first one in place.
+    assert all(len(a) == 2 for a in attempts.values())
+    rejected = runs.read_findings(spark, out, ts, "rejected_projects")
+    assert _rows(rejected) == _rows(jobs.rejected_projects(spark, sf001))
 
 
 def test_project_scorecard_matches_weekly(spark, sf001):
@@ -87,6 +95,10 @@ def test_changed_projects_only(spark, sf001):
 def test_snapshot_counts(spark, sf001):
     root = tempfile.mkdtemp(prefix="snap-")
     counts = jobs.source_snapshot(spark, sf001, datetime(2027, 1, 4), snapshot_root=root)
+    again = jobs.source_snapshot(spark, sf001, datetime(2027, 1, 4), snapshot_root=root)
+    assert _rows(counts) == _rows(again)
+    projects = runs.read_snapshot(spark, root, datetime(2027, 1, 4), "instance_values")
+    assert projects.count() == pq.read_metadata(f"{sf001}/instance_values.parquet").num_rows
     totals = {r["table_name"]: r["n"] for r in counts.groupBy("table_name").agg(F.sum("rows").alias("n")).collect()}
     for name, n in totals.items():
         assert n == pq.read_metadata(f"{sf001}/{name}.parquet").num_rows
