@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows of a key table that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest estimated size of a lookup table that is shipped to every executor.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Persist a lookup table, count it, and mark it for broadcast if it has at most `max_rows`.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of the optimized plan, without running a job.
+
+    Scans report their file sizes; filters and aggregates without column statistics keep their
+    child's size, and joins multiply their inputs, so the estimate errs on the large side. Derived
+    lookup tables are therefore written first (`materialize`), after which the estimate is the
+    real size of their files.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark a lookup table for broadcast when its estimated size is at most `max_bytes`.
 
     Beyond the limit the table is returned unmarked and joins fall back to a shuffle join, with
-    adaptive execution still free to re-plan from the runtime sizes.
+    adaptive execution still free to broadcast it once its real size is known.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

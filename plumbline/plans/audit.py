@@ -16,6 +16,7 @@ are broadcast only after their size is checked. Every grouping is keyed by proje
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import cached_property
 
@@ -75,6 +76,21 @@ class Audit:
     def run_ts_col(self) -> Column:
         return timestamp_literal(self.run_ts)
 
+    def prepare(self, parallelism: int = 4) -> "Audit":
+        """Build the shared intermediates now, independent ones as concurrent Spark jobs.
+
+        Small stages rarely fill a cluster: parameter usage and the narrowed values are scanned side
+        by side, then the base-point, level and family-status tables.
+        """
+        self._link_keys
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(lambda name: getattr(self, name), ["used_parameters", "_value_candidates"]))
+        self._unique_names
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(lambda name: getattr(self, name), ["_base_points", "_level_rows", "_family_statuses"]))
+        self.rejected_projects
+        return self
+
     # ------------------------------------------------------------------ projects and files
     @cached_property
     def active_projects(self) -> DataFrame:
@@ -236,44 +252,70 @@ class Audit:
 
     # ------------------------------------------------------------------ narrowed values for the checks
     @cached_property
-    def audit_values(self) -> DataFrame:
-        """The named value rows the checks read: checked names, anchor values and parameter 5.
+    def _wanted_ids(self) -> DataFrame:
+        """Parameter ids of each project that some definition names as a checked name or the workset.
 
-        Rows are narrowed before the inheritance join. The coarse filter (checked parameter id,
-        parameter 5, or an anchor literal in either text column) runs on the raw rows next to the
-        scan; the exact test on the rendered value follows.
+        Decided from the definitions alone, so the value scan does not wait for parameter usage.
         """
-        names = small_side(
-            self.unique_parameters.where(F.col("parameter_name").isin(list(CHECKED_NAMES)))
-            .select("project_id", "parameter_id", F.col("parameter_name").alias("_checked_name")))
-
-        def coarse(df: DataFrame) -> DataFrame:
-            text_anchor = (F.col("value_str").isin(list(ANCHOR_VALUES))
-                           | F.col("as_value_str").isin(list(ANCHOR_VALUES)))
-            tagged = df.join(names, ["project_id", "parameter_id"], "left")
-            return tagged.where(F.col("_checked_name").isNotNull()
-                                | (F.col("parameter_id") == rules.IN_PLACE_PARAMETER_ID) | text_anchor)
-
-        rendered = self._render(coarse(self._instance_raw()), coarse(self._type_raw()), self._typed_instances)
-        exact = (F.col("_checked_name").isNotNull() | (F.col("parameter_id") == rules.IN_PLACE_PARAMETER_ID)
-                 | F.col("value").isin(list(ANCHOR_VALUES)))
-        return materialize(rendered.where(exact).withColumnRenamed("_checked_name", "parameter_name"))
+        d = self.parameter_definitions.where(F.col("parameter_name").isin([*CHECKED_NAMES, rules.WORKSET_NAME]))
+        return small_side(materialize(d.groupBy("project_id", "parameter_id").agg(
+            F.bool_or(F.col("parameter_name") != rules.WORKSET_NAME).alias("_checked"),
+            F.bool_or(F.col("parameter_name") == rules.WORKSET_NAME).alias("_workset"))))
+
+    @cached_property
+    def _link_keys(self) -> DataFrame:
+        return small_side(materialize(self._link_elements.select("file_id", "element_id").distinct()
+                                      .withColumn("_link", F.lit(True))))
+
+    def _coarse(self, rows: DataFrame) -> DataFrame:
+        """Raw value rows a check may read: checked or workset ids, parameter 5, anchor texts."""
+        anchor = F.col("value_str").isin(list(ANCHOR_VALUES)) | F.col("as_value_str").isin(list(ANCHOR_VALUES))
+        tagged = rows.join(self._wanted_ids, ["project_id", "parameter_id"], "left")
+        keep = (F.coalesce(F.col("_checked"), F.lit(False)) | F.coalesce(F.col("_workset"), F.lit(False))
+                | (F.col("parameter_id") == rules.IN_PLACE_PARAMETER_ID) | anchor)
+        return tagged.where(keep).drop("_checked", "_workset")
+
+    def _link_filter(self, rows: DataFrame) -> DataFrame:
+        """Drop workset-only rows of elements that are not linked models."""
+        tagged = rows.join(self._wanted_ids, ["project_id", "parameter_id"], "left").join(
+            self._link_keys, ["file_id", "element_id"], "left")
+        anchor = F.col("value_str").isin(list(ANCHOR_VALUES)) | F.col("as_value_str").isin(list(ANCHOR_VALUES))
+        keep = (F.coalesce(F.col("_checked"), F.lit(False))
+                | (F.coalesce(F.col("_workset"), F.lit(False)) & F.coalesce(F.col("_link"), F.lit(False)))
+                | (F.col("parameter_id") == rules.IN_PLACE_PARAMETER_ID) | anchor)
+        return tagged.where(keep).drop("_checked", "_workset", "_link")
 
     def value_candidates(self, instance_values: DataFrame) -> DataFrame:
         """Instance value rows that some check may read, decided from static tables only.
 
-        A superset of what `audit_values` and the link worksets keep: rows of a parameter id that
-        some definition of the project names as a checked name (or the workset), parameter 5, and
-        rows carrying an anchor text. Used to stage streamed values without knowing all of them.
+        Used both for the narrowed values of a batch run and for staging streamed values.
         """
-        wanted = list(CHECKED_NAMES) + [rules.WORKSET_NAME]
-        ids = small_side(self.parameter_definitions.where(F.col("parameter_name").isin(wanted))
-                         .select("project_id", "parameter_id").distinct().withColumn("_wanted", F.lit(True)))
         rows = instance_values.join(self._file_keys.select("file_id", "project_id"), "file_id")
-        rows = rows.join(ids, ["project_id", "parameter_id"], "left")
-        anchor = F.col("value_str").isin(list(ANCHOR_VALUES)) | F.col("as_value_str").isin(list(ANCHOR_VALUES))
-        keep = F.col("_wanted").isNotNull() | (F.col("parameter_id") == rules.IN_PLACE_PARAMETER_ID) | anchor
-        return rows.where(keep).select(*instance_values.columns)
+        return self._link_filter(self._coarse(rows)).select(*instance_values.columns)
+
+    @cached_property
+    def _value_candidates(self) -> DataFrame:
+        """Rendered value rows a check may read, narrowed before the inheritance join and written once."""
+        inst = self._link_filter(self._coarse(self._instance_raw()))
+        # The narrowed type values are few: written first and broadcast by their real size, the
+        # inheritance join then needs no shuffle of the instance table.
+        types = small_side(materialize(self._coarse(self._type_raw())))
+        rendered = self._render(inst, types, self._typed_instances)
+        inherited_ok = self._link_filter(rendered.withColumn("value_str", F.col("value"))
+                                         .withColumn("as_value_str", F.lit(None).cast("string")))
+        return materialize(inherited_ok.select("project_id", "file_id", "element_id", "parameter_id", "value"))
+
+    @cached_property
+    def audit_values(self) -> DataFrame:
+        """The named value rows the checks read: checked names, anchor values, parameter 5 and the
+        worksets of linked models. Names come from the project's known-parameter list."""
+        named = self._value_candidates.join(self._unique_names, ["project_id", "parameter_id"], "left").join(
+            self._link_keys, ["file_id", "element_id"], "left")
+        name = F.col("parameter_name")
+        exact = (name.isin(list(CHECKED_NAMES)) | (F.col("parameter_id") == rules.IN_PLACE_PARAMETER_ID)
+                 | F.col("value").isin(list(ANCHOR_VALUES))
+                 | ((name == rules.WORKSET_NAME) & F.coalesce(F.col("_link"), F.lit(False))))
+        return named.where(exact).drop("_link")
 
     # ------------------------------------------------------------------ base points
     @cached_property
@@ -425,14 +467,8 @@ class Audit:
 
     @cached_property
     def link_workset_findings(self) -> DataFrame:
-        keys = small_side(self._link_elements.select("file_id", "element_id").distinct())
-        inst = self._instance_raw().join(keys, ["file_id", "element_id"], "left_semi")
-        typed = self._typed_instances.join(keys, ["file_id", "element_id"], "left_semi")
-        names = self._unique_names.where(F.col("parameter_name") == rules.WORKSET_NAME).select(
-            "project_id", "parameter_id")
-        values = (self._render(inst, self._type_raw(), typed)
-                  .join(names, ["project_id", "parameter_id"], "left_semi")
-                  .select("file_id", "element_id", "value"))
+        values = self.audit_values.where(F.col("parameter_name") == rules.WORKSET_NAME).select(
+            "file_id", "element_id", "value")
         links = self._link_elements.join(values, ["file_id", "element_id"], "left")
         links = links.join(self._file_keys.select("file_id", "section"), "file_id")
         fine = F.col("value").isNull()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +72,8 @@ def restrict_files(src: Sources, files: DataFrame) -> Sources:
 
 
 def weekly_scorecard(spark: SparkSession, source_dir: str, run_ts: datetime | None = None,
-                     output_dir: str | None = None, history_path: str | None = None) -> DataFrame:
+                     output_dir: str | None = None, history_path: str | None = None,
+                     parallelism: int = 8) -> DataFrame:
     """The weekly audit: write every finding table of the run, merge the scorecard into history.
 
     Returns the scorecard rows of this run as committed to the history. Rerunning the same
@@ -82,11 +84,18 @@ def weekly_scorecard(spark: SparkSession, source_dir: str, run_ts: datetime | No
     audit = Audit(src, run_ts or newest_export(src))
     out = (output_dir or work_dir(spark, "weekly")).rstrip("/")
     stamp = run_stamp(audit.run_ts)
+    audit.prepare()
+    plans = {folder: getattr(audit, table) for folder, table in FINDING_TABLES.items()}
+
+    def write(folder: str) -> str:
+        return write_attempt(plans[folder], f"{out}/findings/{folder}/run={stamp}")
+
+    # The finding tables are independent: write them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        written = dict(zip(plans, pool.map(write, plans)))
     for folder, table in FINDING_TABLES.items():
-        df = getattr(audit, table)
-        written = write_attempt(df, f"{out}/findings/{folder}/run={stamp}")
         # Score from what was written: each finding is computed once and the scores explain it.
-        audit.__dict__[table] = spark.read.schema(df.schema).parquet(written)
+        audit.__dict__[table] = spark.read.schema(plans[folder].schema).parquet(written[folder])
     rows = scores.scorecard(audit)
     history = merge_run(history_table(spark, history_path or f"{out}/history"), rows, audit.run_ts_col)
     return history.where(F.col("datetime") == audit.run_ts_col)
