@@ -526,7 +526,10 @@ class Audit:
                    & (F.col("family_version_id") == F.col("_rv")), "left")
         e = e.join(in_place, ["file_id", "element_id"], "left")
         e = e.join(by_name, "family_name", "left").join(by_ids, ["family_id", "family_version_id"], "left")
-        e = e.join(system, "family_name", "left").join(self.family_copies, ["project_id", "family_name"], "left")
+        # One row per distinct family name: written first and broadcast by size, so a family used
+        # by most elements does not skew a shuffle of the elements on its name.
+        copies = small_side(materialize(self.family_copies))
+        e = e.join(system, "family_name", "left").join(copies, ["project_id", "family_name"], "left")
         ex = F.col("_exact")
         status = F.when(ex == rules.EXACT_STATUS_CLASSES[0][0], rules.EXACT_STATUS_CLASSES[0][1])
         for reg_status, family_class in rules.EXACT_STATUS_CLASSES[1:]:
