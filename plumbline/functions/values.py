@@ -79,11 +79,6 @@ def file_kind(section: str | Column = "section") -> Column:
     return F.when(_col(section) == rules.MASTER_SECTION, F.lit(rules.MASTER_FILE)).otherwise(F.lit(rules.WORKING_FILE))
 
 
-def not_equal_keep_null(c: str | Column, value) -> Column:
-    """`c != value` where a null c counts as different."""
-    return ~_col(c).eqNullSafe(F.lit(value))
-
-
 def not_in_keep_null(c: str | Column, values) -> Column:
     return F.coalesce(~_col(c).isin(list(values)), F.lit(True))
 

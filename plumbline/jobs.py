@@ -14,10 +14,7 @@ from plumbline.plans import reports, runs, scores
 from plumbline.plans.audit import Audit
 from plumbline.plans.section_model import file_section_model as _file_section_model
 from plumbline.sources import ingest
-from plumbline.streaming.export_counts import weekly_export_counts_streaming
-from plumbline.streaming.scorecard_stream import scorecard_streaming
-
-__all__ = ["scorecard_streaming", "weekly_export_counts_streaming"]
+from plumbline.streaming import export_counts, scorecard_stream
 
 
 def audit_of(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> Audit:
@@ -210,6 +207,8 @@ def scorecard(spark: SparkSession, source_dir: str, run_ts: datetime | None = No
 
 # ---------------------------------------------------------------- runs
 weekly_scorecard = runs.weekly_scorecard
+scorecard_streaming = scorecard_stream.scorecard_streaming
+weekly_export_counts_streaming = export_counts.weekly_export_counts_streaming
 project_scorecard = runs.project_scorecard
 scorecard_history_merge = runs.scorecard_history_merge
 changed_project_scorecard = runs.changed_project_scorecard

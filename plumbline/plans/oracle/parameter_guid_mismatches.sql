@@ -5,5 +5,6 @@ FROM pdef d, (VALUES ('guid_renamed'), ('name_other_guid')) k(kind)
 WHERE d.from_shared = 1 AND (
   (k.kind = 'guid_renamed' AND d.guid IN (SELECT guid FROM reg WHERE name IS NOT NULL)
      AND NOT EXISTS (SELECT 1 FROM reg r WHERE r.guid = d.guid AND r.name = d.parameter_name))
-  OR (k.kind = 'name_other_guid' AND d.guid NOT IN (SELECT guid FROM reg WHERE name IS NOT NULL AND guid IS NOT NULL)
+  OR (k.kind = 'name_other_guid'
+     AND (d.guid IS NULL OR d.guid NOT IN (SELECT guid FROM reg WHERE name IS NOT NULL AND guid IS NOT NULL))
      AND d.parameter_name IN (SELECT name FROM reg WHERE name IS NOT NULL AND guid IS NOT NULL)))

@@ -1,6 +1,8 @@
-SELECT family_id, arg_min(family_name, (-version_num, family_name)) AS family_name,
-  count(DISTINCT family_version_id) AS versions
-FROM freg
-WHERE family_id IN (SELECT family_id FROM freg WHERE status = 'Разрешено')
-  AND family_id NOT IN (SELECT family_id FROM me WHERE family_id IS NOT NULL)
-GROUP BY family_id
+SELECT family_id, family_name, versions FROM (
+  SELECT family_id, family_name,
+    row_number() OVER (PARTITION BY family_id ORDER BY version_num DESC NULLS LAST, family_name ASC NULLS LAST) AS rk,
+    count(DISTINCT family_version_id) OVER (PARTITION BY family_id) AS versions
+  FROM freg
+  WHERE family_id IN (SELECT family_id FROM freg WHERE status = 'Разрешено')
+    AND family_id NOT IN (SELECT family_id FROM me WHERE family_id IS NOT NULL))
+WHERE rk = 1

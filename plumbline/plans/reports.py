@@ -224,7 +224,8 @@ def unused_registry_families(audit: Audit) -> DataFrame:
     used = audit.model_elements.where(F.col("family_id").isNotNull()).select("family_id").distinct()
     fams = reg.join(approved, "family_id", "left_semi").join(used, "family_id", "left_anti")
     best = fams.groupBy("family_id").agg(
-        F.min(F.struct((-F.col("version_num")).alias("_v"), F.col("family_name").alias("_n"))).alias("_best"),
+        F.min(F.struct(F.col("version_num").isNull().alias("_vn"), (-F.col("version_num")).alias("_v"),
+                       F.col("family_name").isNull().alias("_nn"), F.col("family_name").alias("_n"))).alias("_best"),
         F.count_distinct("family_version_id").alias("versions"))
     return best.select("family_id", F.col("_best._n").alias("family_name"), "versions")
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
-from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -71,16 +69,3 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder below the shared checkpoint folder."""
     return work_dir(spark, *parts, uuid.uuid4().hex)
-
-
-def default_env_dir(name: str) -> str | None:
-    return os.environ.get(name)
-
-
-def as_naive(ts: datetime) -> datetime:
-    """Naive UTC timestamp used as a run's datetime."""
-    if ts.tzinfo is not None:
-        from datetime import timezone
-
-        ts = ts.astimezone(timezone.utc).replace(tzinfo=None)
-    return ts

@@ -48,6 +48,8 @@ def test_matches_oracle(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["scorecard", "rejected_projects", "family_statuses", "link_workset_findings",
-                                  "export_view_findings", "duplicate_parameters", "levels_not_in_master"])
+                                  "export_view_findings", "duplicate_parameters", "levels_not_in_master",
+                                  "parameter_guid_mismatches", "unused_registry_families", "category_element_counts",
+                                  "finding_counts_by_file", "dangling_references"])
 def test_matches_oracle_on_odd_rows(spark, odd, name):
     _compare(spark, odd, name)
