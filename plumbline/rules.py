@@ -163,6 +163,16 @@ ASSIGNMENT_COLUMNS: tuple[tuple[str, str], ...] = (
 SECTION_OWNER_COLUMNS: tuple[tuple[str, str], ...] = (
     ("АР", "ar"), ("КР", "kr"), ("ОВ", "ov"), ("ВК", "vk"), ("ЭОМ", "eom"), ("СС", "ss"),
 )
+# Family registry export workbook: header -> column of the family registry table.
+FAMILY_REGISTRY_BOOK_COLUMNS: tuple[tuple[str, str], ...] = (
+    ("Id семейства", "family_id"),
+    ("Id версии", "family_version_id"),
+    ("Имя семейства", "family_name"),
+    ("Номер версии", "version_num"),
+    ("Статус", "status"),
+    ("Функциональный Тип", "functional_type"),
+    ("Функциональный Подтип", "functional_subtype"),
+)
 SHORT_NAME_PREFIX = "П"
 SCOPE_BOOK = "Обоснование объемов моделирования"
 SCOPE_SHEET_SUFFIX = "_Семейства"

@@ -7,7 +7,7 @@ import zipfile
 from xml.sax.saxutils import escape
 
 from plumbline.sources.files import read_shared_parameter_files, read_workbooks
-from plumbline.sources.ingest import shared_parameter_ingest, system_family_ingest
+from plumbline.sources.ingest import family_registry_workbook_ingest, shared_parameter_ingest, system_family_ingest
 
 
 def _column(n):
@@ -71,3 +71,17 @@ def test_registry_text_round_trip(spark):
     assert [r["line"] for r in lines.orderBy("line_no").collect()] == text.split("\n")
     got = [(r["line_no"], r["guid"], r["name"]) for r in shared_parameter_ingest(lines).orderBy("line_no").collect()]
     assert got == [(3, "g-1", "Марка"), (4, "g-2", None), (6, "g-1", "Марка")]
+
+
+def test_family_registry_workbook(spark):
+    folder = tempfile.mkdtemp(prefix="fm-")
+    header = ["Id семейства", "Id версии", "Имя семейства", "Номер версии", "Статус", "Функциональный Подтип",
+              "Функциональный Тип"]
+    # Made-up registry export rows, one repeated.
+    rows = [["1", "11", "Дверь", "2", "Разрешено", "Однопольная", "Двери"],
+            ["1", "11", "Дверь", "2", "Разрешено", "Однопольная", "Двери"],
+            ["2", "21", "Окно", "1", "Устарело", None, "Окна"]]
+    write_xlsx(os.path.join(folder, "Выгрузка FM.xlsx"), {"Sheet1": [header, *rows]})
+    got = sorted(tuple(r) for r in family_registry_workbook_ingest(read_workbooks(spark, folder), "Выгрузка FM")
+                 .collect())
+    assert got == [(1, 11, "Дверь", 2, "Разрешено", "Двери", "Однопольная"), (2, 21, "Окно", 1, "Устарело", "Окна", None)]
