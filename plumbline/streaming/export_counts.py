@@ -37,6 +37,7 @@ def weekly_export_counts(files: DataFrame) -> DataFrame:
 
 def weekly_export_counts_streaming(spark: SparkSession, source_dir: str, state_dir: str | None = None,
                                    files_per_batch: int = 1) -> DataFrame:
+    """Model exports and distinct model names per project and ISO week, from the file register as a stream."""
     sources_of(spark, source_dir)
     state = (state_dir or fresh_dir(spark, "export_counts_stream")).rstrip("/")
 
