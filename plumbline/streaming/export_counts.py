@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from plumbline.plans.runs import sources_of
 from plumbline.session import fresh_dir
 from plumbline.sources.schemas import SCHEMAS
-from plumbline.streaming.staging import read_staged, stage_batch
+from plumbline.streaming.staging import read_staged, stage_batch, stream_source
 
 PARTIAL_SCHEMA = StructType([
     StructField("project_id", LongType()), StructField("week_start", TimestampType()),
@@ -46,8 +46,7 @@ def weekly_export_counts_streaming(spark: SparkSession, source_dir: str, state_d
             F.count(F.lit(1)).alias("exports"))
         stage_batch(partial, f"{state}/partials", batch_id)
 
-    stream = (spark.readStream.schema(SCHEMAS["model_files"]).option("maxFilesPerTrigger", files_per_batch)
-              .option("pathGlobFilter", "model_files.parquet").parquet(source_dir))
+    stream = stream_source(spark, source_dir, "model_files", SCHEMAS["model_files"], files_per_batch)
     query = (stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()

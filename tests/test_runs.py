@@ -117,3 +117,26 @@ def test_streaming_restart_does_not_double_count(spark, sf001):
     batch = _rows(weekly_export_counts(spark.read.parquet(f"{sf001}/model_files.parquet")))
     assert first == again == batch
     assert all(r[1].weekday() == 0 for r in first)
+
+
+def test_streaming_scorecard_over_many_batches(spark, sf001):
+    import os
+    import shutil
+
+    import pyarrow.parquet as pq_
+
+    folder = tempfile.mkdtemp(prefix="src-")
+    for f in os.listdir(sf001):
+        if f.endswith(".parquet") and f != "instance_values.parquet":
+            shutil.copy(os.path.join(sf001, f), os.path.join(folder, f))
+    table = pq_.read_table(f"{sf001}/instance_values.parquet")
+    os.makedirs(f"{folder}/instance_values.parquet")
+    step = (table.num_rows + 3) // 4
+    # Late and reordered arrival: the slices are written in reverse order.
+    for i, start in enumerate(reversed(range(0, table.num_rows, step))):
+        pq_.write_table(table.slice(start, step), f"{folder}/instance_values.parquet/part-{i}.parquet")
+    ts = datetime(2027, 1, 4)
+    state = tempfile.mkdtemp()
+    streamed = _rows(jobs.scorecard_streaming(spark, folder, ts, state_dir=state, refresh_every=2))
+    assert streamed == _rows(jobs.scorecard(spark, sf001, ts))
+    assert _rows(jobs.scorecard_streaming(spark, folder, ts, state_dir=state)) == streamed
