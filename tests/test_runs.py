@@ -140,3 +140,22 @@ def test_streaming_scorecard_over_many_batches(spark, sf001):
     streamed = _rows(jobs.scorecard_streaming(spark, folder, ts, state_dir=state, refresh_every=2))
     assert streamed == _rows(jobs.scorecard(spark, sf001, ts))
     assert _rows(jobs.scorecard_streaming(spark, folder, ts, state_dir=state)) == streamed
+
+
+def test_weekly_run_resumes_after_a_stop(spark, sf001):
+    import os
+
+    out = tempfile.mkdtemp(prefix="weekly-stop-")
+    ts = datetime(2027, 1, 4)
+    stamp = runs.run_stamp(ts)
+    card = _rows(jobs.scorecard(spark, sf001, ts))
+    # A stopped earlier attempt: a finding folder and a history version without _SUCCESS.
+    junk = spark.createDataFrame([(1, "duplicate_name")] * 5, "project_id long, reason string")
+    junk.write.parquet(f"{out}/findings/rejected_projects/run={stamp}/attempt={0:020d}-{'0' * 32}")
+    os.remove(f"{out}/findings/rejected_projects/run={stamp}/attempt={0:020d}-{'0' * 32}/_SUCCESS")
+    partial = spark.createDataFrame([(ts, 1, "АР", 9, 9, 9, 9, 9, 0.1)] * 3, runs.SCORECARD_SCHEMA)
+    partial.write.parquet(f"{out}/history/v=1")
+    os.remove(f"{out}/history/v=1/_SUCCESS")
+    assert _rows(jobs.weekly_scorecard(spark, sf001, ts, output_dir=out)) == card
+    assert _rows(runs.history_table(spark, f"{out}/history").read()) == card
+    assert _rows(runs.read_findings(spark, out, ts, "rejected_projects")) == _rows(jobs.rejected_projects(spark, sf001))
