@@ -94,12 +94,14 @@ class Audit:
     # ------------------------------------------------------------------ projects and files
     @cached_property
     def active_projects(self) -> DataFrame:
+        """Projects the audit covers: a status that is present and not the excluded one."""
         p = self.src.projects
         return p.where(F.col("status").isNotNull() & (F.col("status") != rules.EXCLUDED_STATUS)).select(
             "project_id", "name")
 
     @cached_property
     def file_sections(self) -> DataFrame:
+        """Every model file with the design section its name encodes (null for a null name)."""
         return self.src.model_files.select("file_id", "file_name", section_of("file_name").alias("section"))
 
     @cached_property
@@ -111,6 +113,7 @@ class Audit:
 
     @cached_property
     def project_files(self) -> DataFrame:
+        """Model files of active projects with their section."""
         return self._files.select("project_id", "file_id", "file_name", "section")
 
     @cached_property
@@ -130,6 +133,7 @@ class Audit:
 
     @cached_property
     def model_elements(self) -> DataFrame:
+        """Typed instances of active projects with type name, family name and registry ids; repeats kept."""
         types = self.src.element_types.select("file_id", "type_id", "type_name", "family_name")
         fams = self.src.loaded_families.select("file_id", "revit_family_id", "family_id", "family_version_id")
         joined = self._typed_instances.join(types, ["file_id", "type_id"], "left").join(
@@ -156,6 +160,7 @@ class Audit:
 
     @cached_property
     def element_categories(self) -> DataFrame:
+        """Typed elements with category name and whether they count as model elements."""
         return self._elements.select("project_id", "file_id", "element_id", "category_id", "category_name",
                                      "family_name", "filtration")
 
@@ -180,10 +185,12 @@ class Audit:
 
     @cached_property
     def rendered_parameter_values(self) -> DataFrame:
+        """All instance values plus type values inherited by each typed instance, as display text."""
         return self._render(self._instance_raw(), self._type_raw(), self._typed_instances)
 
     @cached_property
     def named_parameter_values(self) -> DataFrame:
+        """Rendered values with the name the project's known-parameter list gives their id."""
         names = self._unique_names.select("project_id", "parameter_id", "parameter_name")
         return self.rendered_parameter_values.join(names, ["project_id", "parameter_id"], "left")
 
@@ -206,15 +213,18 @@ class Audit:
     # ------------------------------------------------------------------ parameter definitions
     @cached_property
     def shared_parameters(self) -> DataFrame:
+        """GUID and name records of the shared-parameter registry."""
         return ingest.shared_parameter_ingest(self.src.shared_parameter_lines)
 
     @cached_property
     def parameter_definitions(self) -> DataFrame:
+        """Parameter definitions of the files of active projects, with their project."""
         d = self.src.parameter_defs.join(self._file_keys.select("file_id", "project_id"), "file_id")
         return d.select("project_id", "file_id", "parameter_id", "parameter_name", "from_shared", "guid")
 
     @cached_property
     def parameter_origins(self) -> DataFrame:
+        """Origin class of each definition: project, system, registered, unregistered or unknown."""
         registry = small_side(
             self.shared_parameters.where(F.col("name").isNotNull())
             .select(F.col("guid").alias("_reg_guid"), F.lit(True).alias("registered")))
@@ -241,6 +251,7 @@ class Audit:
 
     @cached_property
     def unique_parameters(self) -> DataFrame:
+        """One known-origin record per project and parameter id, each column its own minimum."""
         known = self.parameter_origins.where(F.col("origin") != rules.ORIGIN_UNKNOWN)
         return materialize(known.groupBy("project_id", "parameter_id").agg(
             F.min("file_id").alias("file_id"), F.min("parameter_name").alias("parameter_name"),
@@ -352,6 +363,7 @@ class Audit:
 
     @cached_property
     def coordinate_findings(self) -> DataFrame:
+        """Base points compared with the project's single master base point; rejected projects left out."""
         return self._coordinate_rows.join(self.rejected_projects.select("project_id").distinct(),
                                           "project_id", "left_anti")
 
@@ -414,23 +426,27 @@ class Audit:
 
     @cached_property
     def levels_not_in_master(self) -> DataFrame:
+        """Level rows whose name no master-file level of the project carries."""
         return self._level_rows.where(F.col("_not_in_master")).select(
             "project_id", "file_id", "section", "element_id", "name", "benchmark")
 
     @cached_property
     def duplicate_elevations(self) -> DataFrame:
+        """Working files with two or more levels at one elevation, with the message the scorecard counts."""
         lv = self._level_rows.where(F.col("_dup_message").isNotNull())
         return lv.groupBy("project_id", "file_id", "section", "benchmark").agg(
             F.count(F.lit(1)).alias("level_count"), F.first("_dup_message").alias("message"))
 
     @cached_property
     def level_name_mismatches(self) -> DataFrame:
+        """Master-named levels whose name states another elevation than their own."""
         return self._level_rows_scored.where(F.col("_verdict").isNotNull()).select(
             "project_id", "file_id", "section", "element_id", "name", "benchmark",
             F.col("_verdict").alias("verdict"))
 
     @cached_property
     def level_findings(self) -> DataFrame:
+        """All level rows of scored projects with the three level flags."""
         lv = self._level_rows_scored
         return lv.select(
             "project_id", "file_id", "file_name", "section", "element_id", "name", "benchmark", "type_file",
@@ -443,6 +459,7 @@ class Audit:
     # ------------------------------------------------------------------ export views
     @cached_property
     def export_view_findings(self) -> DataFrame:
+        """Per scored file, its coordination export views and whether one is missing, duplicated or cropped."""
         is_view = (F.col("parameter_name") == rules.VIEW_NAME) & F.lower(F.col("value")).contains(rules.VIEW_MARK)
         views = pivot_attributes(self.audit_values, ["file_id", "element_id"], is_view,
                                  {"borders_3d_view": rules.VIEW_CROP}, anchor_col="navis")
@@ -467,6 +484,7 @@ class Audit:
 
     @cached_property
     def link_workset_findings(self) -> DataFrame:
+        """Linked models with their workset and whether it makes them count in the model."""
         values = self.audit_values.where(F.col("parameter_name") == rules.WORKSET_NAME).select(
             "file_id", "element_id", "value")
         links = self._link_elements.join(values, ["file_id", "element_id"], "left")
@@ -481,6 +499,7 @@ class Audit:
     # ------------------------------------------------------------------ duplicate parameters
     @cached_property
     def duplicate_parameters(self) -> DataFrame:
+        """Known-origin parameter names defined more than once in a file."""
         known = self.parameter_origins.where(
             (F.col("origin") != rules.ORIGIN_UNKNOWN) & F.col("parameter_name").isNotNull())
         grouped = known.groupBy("project_id", "file_id", "parameter_name").agg(
@@ -495,14 +514,17 @@ class Audit:
     # ------------------------------------------------------------------ families
     @cached_property
     def family_registry(self) -> DataFrame:
+        """Distinct family versions of the registry."""
         return ingest.family_registry_ingest(self.src.family_registry)
 
     @cached_property
     def system_families(self) -> DataFrame:
+        """Distinct rows of the system-family sheet."""
         return ingest.system_family_ingest(self.src.workbook_cells)
 
     @cached_property
     def family_copies(self) -> DataFrame:
+        """Distinct family names per project with whether they are a copy of another name."""
         return flag_suffix_copies(self.model_elements.select("project_id", "family_name"), ["project_id"])
 
     @cached_property
@@ -550,6 +572,7 @@ class Audit:
 
     @cached_property
     def family_statuses(self) -> DataFrame:
+        """Status class and family key of every typed element's family."""
         return self._family_statuses.drop("filtration", "section")
 
     @cached_property
@@ -565,6 +588,7 @@ class Audit:
     # ------------------------------------------------------------------ rejections and the spine
     @cached_property
     def rejected_projects(self) -> DataFrame:
+        """Active projects that cannot be scored, one row per reason."""
         active = self.active_projects
         names = self.src.projects.where(F.col("name").isNotNull()).groupBy("name").agg(
             F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
@@ -588,5 +612,6 @@ class Audit:
 
     @cached_property
     def section_spine(self) -> DataFrame:
+        """The (project, section) rows every scorecard has, stamped with the run time."""
         return (self.scored_files.where(F.col("section").isNotNull()).select("project_id", "section").distinct()
                 .withColumn("datetime", self.run_ts_col))
