@@ -143,7 +143,7 @@ def changed_project_scorecard(spark: SparkSession, source_dir: str, since_ts: da
     files = src.model_files.join(changed, "project_id", "left_semi")
     audit = Audit(restrict_files(src, files), run_ts)
     rows = scores.scorecard(audit)
-    merged = merge_run(history_table(spark, history_path), rows, audit.run_ts_col)
+    merged = merge_run(history_table(spark, history_path), rows, audit.run_ts_col, projects=changed)
     return (merged.where(F.col("datetime") == audit.run_ts_col).join(changed, "project_id", "left_semi")
             .select(*scores.SCORECARD_COLUMNS))
 

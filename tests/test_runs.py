@@ -159,3 +159,11 @@ def test_weekly_run_resumes_after_a_stop(spark, sf001):
     assert _rows(jobs.weekly_scorecard(spark, sf001, ts, output_dir=out)) == card
     assert _rows(runs.history_table(spark, f"{out}/history").read()) == card
     assert _rows(runs.read_findings(spark, out, ts, "rejected_projects")) == _rows(jobs.rejected_projects(spark, sf001))
+
+
+def test_incremental_run_keeps_other_projects_rows(spark, sf001):
+    path = tempfile.mkdtemp(prefix="history-")
+    ts = datetime(2027, 1, 4)
+    full = _rows(jobs.scorecard_history_merge(spark, sf001, ts, history_path=path))
+    jobs.changed_project_scorecard(spark, sf001, datetime(2026, 1, 1), ts, history_path=path)
+    assert _rows(runs.history_table(spark, path).read()) == full
