@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -66,14 +67,19 @@ def ngram_sets(texts: list[str], n: int = NGRAM) -> list[np.ndarray]:
     return found
 
 
+@lru_cache(maxsize=4)
+def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Odd factors and shifts of `n` hash functions, the same in every process."""
+    rng = np.random.default_rng(7)
+    return rng.integers(0, 2**63, n, "u8") * np.uint64(2) + np.uint64(1), rng.integers(0, 2**63, n, "u8")
+
+
 def signature(grams: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One hash per band of MinHash values."""
-    rng = np.random.default_rng(7)
-    factors = rng.integers(0, 2**63, bands * rows, "u8") * np.uint64(2) + np.uint64(1)
-    shifts = rng.integers(0, 2**63, bands * rows, "u8")
+    factors, shifts = _hash_functions(bands * rows)
     least = np.full(bands * rows, np.iinfo("u8").max, "u8")
-    for at in range(0, len(grams), 2048):
-        part = grams[at:at + 2048, None] * factors
+    for at in range(0, len(grams), 1024):
+        part = grams[at:at + 1024, None] * factors
         part += shifts
         np.minimum(least, part.min(axis=0), out=least)
     banded, out = least.reshape(bands, rows), np.arange(bands, dtype="u8")
