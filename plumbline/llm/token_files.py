@@ -88,14 +88,18 @@ def read_file(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
 
 
 class TokenEncoder:
-    """Texts to ids with a tokenizer file whose pre-tokenizer never joins text across white space."""
+    """Texts to ids with a tokenizer file that lower-cases and never joins text across white space.
+
+    Its pre-tokenizer must also split letters from a full stop or comma, so these are words of their own.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.table = WordTable(self.whole)
+        self.table = WordTable(self.words)
+        self.stems = WordTable(self.whole, most=500_000)
         # str.split() takes these as white space, the tokenizer doesn't.
         self.separators = re.compile("[\x1c-\x1f]").search
 
@@ -103,6 +107,22 @@ class TokenEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def words(self, words: list[str]) -> list[bytes]:
+        """Encodings of new words from those of their lower-case stems, of which there are fewer."""
+        stems, stops = [], []
+        for word in words:
+            stem = stop = ""
+            try:
+                word.encode("latin-1")  # other letters may change in lower case by their neighbours
+                if "<|" not in word:  # special tokens are case-sensitive
+                    stop = word[-1] if word[-1] in ".," and word[-2:-1].isalpha() else ""
+                    stem = word[:len(word) - len(stop)].lower()
+            except UnicodeEncodeError:
+                pass
+            stems.append([stem or word])
+            stops.append([stop] if stop else [])
+        return [a + b for a, b in zip(self.stems.texts(stems), self.stems.texts(stops), strict=True)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         coded = self.table.texts([] if self.separators(t) else t.split() for t in texts)
         return [self.whole([t])[0] if self.separators(t) else c for t, c in zip(texts, coded, strict=True)]
