@@ -9,9 +9,11 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumbline.plans import reports, runs, scores
-from plumbline.plans.audit import Audit
+from plumbline.plans.attempts import has_table
+from plumbline.plans.audit import Audit, timestamp_literal
 from plumbline.plans.section_model import file_section_model as _file_section_model
 from plumbline.sources import ingest
 from plumbline.streaming import export_counts, scorecard_stream
@@ -245,14 +247,43 @@ def stale_models(spark: SparkSession, source_dir: str, run_ts: datetime | None =
 
 
 def scorecard_week_over_week(spark: SparkSession, source_dir: str, run_ts: datetime | None = None,
-                             previous_ts: datetime | None = None) -> DataFrame:
-    """Each scorecard measure against the previous weekly run (the data as of a week earlier)."""
+                             history: DataFrame | None = None) -> DataFrame:
+    """Each scorecard measure against the previous run.
+
+    The previous run is the latest before `run_ts` in `history`, by default the table of that name
+    beside the sources. Without an earlier run, the scorecard as of a week before is taken; both
+    sides then count the latest export of each model only.
+    """
     src = load_sources(spark, source_dir)
     run_ts = run_ts or runs.newest_export(src)
-    previous_ts = previous_ts or (run_ts - timedelta(days=7))
-    current = scores.scorecard(Audit(src, run_ts))
-    previous = runs.scorecard_as_of(spark, source_dir, previous_ts)
-    return reports.week_over_week(current, previous)
+    if history is None and has_table(spark, source_dir, "scorecard_history"):
+        history = spark.read.parquet(f"{source_dir}/scorecard_history.parquet")
+    if history is not None:
+        earlier = history.where(F.col("datetime") < timestamp_literal(runs.utc_naive(run_ts)))
+        last = earlier.agg(F.max("datetime").alias("t")).first()["t"]
+        if last is not None:
+            previous = earlier.where(F.col("datetime") == timestamp_literal(last)).distinct()
+            return reports.week_over_week(scores.scorecard(Audit(src, run_ts)), previous)
+    return reports.week_over_week(runs.scorecard_as_of(spark, source_dir, run_ts),
+                                  runs.scorecard_as_of(spark, source_dir, run_ts - timedelta(days=7)))
+
+
+def registry_drift(spark: SparkSession, source_dir: str, old_ts: datetime | None = None,
+                   new_ts: datetime | None = None) -> DataFrame:
+    """Family versions that came, went or changed name or status between two registry snapshots."""
+    snapshots = spark.read.parquet(f"{source_dir}/family_registry_snapshots.parquet")
+    at = lambda ts: None if ts is None else runs.utc_literal(ts)
+    return reports.registry_drift(snapshots, at(old_ts), at(new_ts))
+
+
+def error_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbroken runs with errors of each kind per project and section, over the scorecard history."""
+    return reports.error_episodes(spark.read.parquet(f"{source_dir}/scorecard_history.parquet"))
+
+
+def level_grid_by_section(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Levels of working models that the master lacks, grouped by section and elevation."""
+    return reports.level_grid_by_section(audit_of(spark, source_dir).levels_not_in_master)
 
 
 def project_section_matrix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -593,3 +593,45 @@ def week_over_week(current: DataFrame, previous: DataFrame) -> DataFrame:
         "project_id", "section", "datetime", "previous_datetime",
         *[F.col(c) for c in measures],
         *[(F.col(c) - F.col(f"_p_{c}")).alias(f"delta_{c}") for c in measures])
+
+
+def registry_drift(snapshots: DataFrame, old_ts: Column | None = None, new_ts: Column | None = None) -> DataFrame:
+    """Compare two snapshots of the family registry by (family_id, family_version_id).
+
+    By default the earliest and the latest. A pair counts as changed if its name or status differs.
+    """
+    ends = snapshots.agg(F.min("snapshot_at").alias("old"), F.max("snapshot_at").alias("new"))
+    moment = lambda ts, end: F.col(end) if ts is None else ts
+    at = lambda ts, end: (
+        snapshots.join(F.broadcast(ends.select(moment(ts, end).alias("_at"))), F.col("snapshot_at") == F.col("_at"))
+        .select("family_id", "family_version_id", F.col("family_name").alias(f"{end}_name"), F.col("status").alias(f"{end}_status"),
+                F.lit(True).alias(f"_{end}")).distinct())
+    both = at(old_ts, "old").join(at(new_ts, "new"), ["family_id", "family_version_id"], "full")
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(~(F.col("old_name").eqNullSafe(F.col("new_name")) & F.col("old_status").eqNullSafe(F.col("new_status"))), "changed"))
+    return both.withColumn("change", change).where("change is not null").select(
+        "family_id", "family_version_id", "change", "old_name", "new_name", "old_status", "new_status")
+
+
+def error_episodes(history: DataFrame) -> DataFrame:
+    """Longest sequences of consecutive runs of a project's section with errors of one kind."""
+    measures = ["errors_coordinates", "errors_levels", "errors_navisworks", "errors_ws_links", "errors_checking_parameters"]
+    series = Window.partitionBy("project_id", "section").orderBy("datetime")
+    rows = history.select("datetime", "project_id", "section", *measures).distinct().withColumns({
+        "_run": F.row_number().over(series), "_last": F.max("datetime").over(Window.partitionBy("project_id", "section"))})
+    long = rows.select("datetime", "project_id", "section", "_run", "_last", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])).alias("_m")).select("*", "_m.*")
+    # Runs with errors that follow each other keep the same distance to their rank among such runs.
+    ranked = long.where("value > 0").withColumn("_episode", F.col("_run") - F.row_number().over(
+        Window.partitionBy("project_id", "section", "measure").orderBy("datetime")))
+    return ranked.groupBy("project_id", "section", "measure", "_episode").agg(
+        F.min("datetime").alias("opened_at"), F.max("datetime").alias("last_at"), F.count("*").alias("runs"),
+        F.max("value").alias("peak"), F.max(F.col("datetime") == F.col("_last")).alias("is_open")).drop("_episode")
+
+
+def level_grid_by_section(missing_levels: DataFrame) -> DataFrame:
+    """Levels that the master lacks by project, section and elevation: models and level names."""
+    working = missing_levels.where(~F.col("section").eqNullSafe(F.lit("РФ")))
+    return working.groupBy("project_id", "section", "benchmark").agg(
+        F.count_distinct("file_id").alias("models"),
+        F.array_join(F.array_sort(F.collect_set("name")), "; ").alias("names"))

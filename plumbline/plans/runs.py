@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from plumbline.plans import scores
 from plumbline.plans.audit import Audit, timestamp_literal
 from plumbline.plans.attempts import read_latest, write_attempt
-from plumbline.plans.history import VersionedTable, merge_run
+from plumbline.plans.history import RunHistory, merge_run
 from plumbline.session import apply_audit_conf, work_dir
 from plumbline.sources.schemas import FILE_SCOPED, SHARED
 from plumbline.sources.tables import Sources, load_sources
@@ -62,8 +63,14 @@ def run_stamp(ts: datetime) -> str:
     return ts.strftime("%Y%m%dT%H%M%S%f")
 
 
-def history_table(spark: SparkSession, path: str | None = None) -> VersionedTable:
-    return VersionedTable(spark, path or work_dir(spark, "scorecard_history"), SCORECARD_SCHEMA)
+def utc_naive(ts: datetime) -> datetime:
+    return ts.astimezone(timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+
+
+def history_table(spark: SparkSession, source_dir: str, path: str | None = None) -> RunHistory:
+    """The scorecard history that all runs over `source_dir` share, unless `path` names another."""
+    own = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return RunHistory(spark, path or work_dir(spark, "scorecard_history", own), SCORECARD_SCHEMA)
 
 
 def restrict_files(src: Sources, files: DataFrame) -> Sources:
@@ -97,7 +104,7 @@ def weekly_scorecard(spark: SparkSession, source_dir: str, run_ts: datetime | No
         # Score from what was written: each finding is computed once and the scores explain it.
         audit.__dict__[table] = spark.read.schema(plans[folder].schema).parquet(written[folder])
     rows = scores.scorecard(audit)
-    history = merge_run(history_table(spark, history_path or f"{out}/history"), rows, audit.run_ts_col)
+    history = merge_run(history_table(spark, source_dir, history_path), rows, utc_naive(audit.run_ts))
     return history.where(F.col("datetime") == audit.run_ts_col)
 
 
@@ -106,8 +113,8 @@ def scorecard_history_merge(spark: SparkSession, source_dir: str, run_ts: dateti
     """Load one run's scorecard into the history table; the table after the load."""
     src = sources_of(spark, source_dir)
     audit = Audit(src, run_ts or newest_export(src))
-    table = history_table(spark, history_path)
-    return merge_run(table, scores.scorecard(audit), audit.run_ts_col, seed=history)
+    return merge_run(history_table(spark, source_dir, history_path), scores.scorecard(audit), utc_naive(audit.run_ts),
+                     given=history)
 
 
 def project_scorecard(spark: SparkSession, source_dir: str, project_name: str | None = None,
@@ -143,7 +150,7 @@ def changed_project_scorecard(spark: SparkSession, source_dir: str, since_ts: da
     files = src.model_files.join(changed, "project_id", "left_semi")
     audit = Audit(restrict_files(src, files), run_ts)
     rows = scores.scorecard(audit)
-    merged = merge_run(history_table(spark, history_path), rows, audit.run_ts_col, projects=changed)
+    merged = merge_run(history_table(spark, source_dir, history_path), rows, utc_naive(audit.run_ts), projects=changed)
     return (merged.where(F.col("datetime") == audit.run_ts_col).join(changed, "project_id", "left_semi")
             .select(*scores.SCORECARD_COLUMNS))
 

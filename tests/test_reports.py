@@ -1,6 +1,7 @@
 """Reports without a SQL statement, checked against brute-force versions."""
 
 from collections import deque
+from datetime import datetime
 from itertools import combinations
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from plumbline import jobs
 from plumbline.operators.graph import chain_roots, reachability
 from plumbline.operators.similarity import similar_names
+from plumbline.plans import reports, runs, scores
 from plumbline.plans.section_model import held_out_accuracy
 from plumbline.sources.tables import load_sources
 
@@ -168,12 +170,52 @@ def test_section_model_held_out(spark, scale):
     assert all(0.0 <= r["confidence"] <= 1.0 for r in rows)
 
 
-def test_week_over_week_deltas(spark, sf001):
-    rows = jobs.scorecard_week_over_week(spark, sf001).collect()
-    assert rows
-    for r in rows:
-        if r["errors_levels"] is not None and r["previous_datetime"] is not None:
-            assert r["delta_errors_levels"] is not None
+def _card(spark, *rows):
+    return spark.createDataFrame(rows, runs.SCORECARD_SCHEMA)
+
+
+def test_week_over_week_compares_with_the_last_run(spark, sf001):
+    ts = datetime(2027, 1, 4)
+    now = sorted(tuple(r) for r in jobs.scorecard(spark, sf001, ts).collect())
+    assert now
+    before = [(datetime(2026, 12, 28), *r[1:]) for r in now]
+    changed = (*before[0][:3], before[0][3] + 2, *before[0][4:])
+    history = _card(spark, *[(datetime(2026, 12, 21), *r[1:3], 50, 50, 50, 50, 50, 0.0) for r in now], changed, changed, *before[1:],
+                    *[(ts, *r[1:3], 70, 70, 70, 70, 70, 0.0) for r in now])
+    rows = jobs.scorecard_week_over_week(spark, sf001, ts, history).collect()
+    assert len(rows) == len(now) and {r["previous_datetime"] for r in rows} == {datetime(2026, 12, 28)}
+    deltas = {(r["project_id"], r["section"]): [r[f"delta_{c}"] for c in scores.SCORECARD_COLUMNS[3:]] for r in rows}
+    assert deltas.pop((changed[1], changed[2])) == [-2, 0, 0, 0, 0, 0]
+    assert all(not any(x or 0 for x in d) for d in deltas.values())
+
+
+def test_registry_drift_between_snapshots(spark):
+    a, b, c = (datetime(2026, 1, d) for d in (5, 12, 19))
+    rows = [(a, 1, 1, "Дверь", "Разрешено"), (a, 1, 1, "Дверь", "Разрешено"), (c, 1, 1, "Дверь", "Архив"),
+            (a, 2, 1, "Окно", None), (c, 2, 1, "Окно", None), (a, 3, 1, "Стол", "Архив"), (c, 4, 1, "Стул", None),
+            (b, 5, 1, "Шкаф", None)]
+    snapshots = spark.createDataFrame(rows, "snapshot_at timestamp, family_id long, family_version_id long, family_name string, status string")
+    found = sorted(tuple(r) for r in reports.registry_drift(snapshots).collect())
+    assert found == [(1, 1, "changed", "Дверь", "Дверь", "Разрешено", "Архив"), (3, 1, "removed", "Стол", None, "Архив", None),
+                     (4, 1, "added", None, "Стул", None, None)]
+
+
+def test_error_episodes_pass_over_missing_runs(spark):
+    day = lambda d: datetime(2026, 1, d)
+    values = {1: 2, 8: 5, 15: 0, 22: 1}  # the other measures stay at 0
+    rows = [(day(d), 1, "АР", v, 0, 0, 0, 0, 1.0) for d, v in values.items()]
+    history = _card(spark, *rows, rows[0], (day(12), 2, "АР", 0, 0, 0, 0, 0, 1.0))
+    found = sorted(tuple(r) for r in reports.error_episodes(history).collect())
+    assert found == [(1, "АР", "errors_coordinates", day(1), day(8), 2, 5, False),
+                     (1, "АР", "errors_coordinates", day(22), day(22), 1, 1, True)]
+
+
+def test_level_grid_groups_by_elevation(spark):
+    rows = [(1, 10, "АР", 1, "АР_+3.000", 3000), (1, 10, "АР", 2, "АР_+3.000", 3000), (1, 11, "АР", 3, "АР_+3,000", 3000),
+            (1, 12, None, 4, None, None), (1, 13, "РФ", 5, "РФ_0", 0)]
+    levels = spark.createDataFrame(rows, "project_id long, file_id long, section string, element_id long, name string, benchmark long")
+    assert {tuple(r) for r in reports.level_grid_by_section(levels).collect()} == {
+        (1, "АР", 3000, 2, "АР_+3,000; АР_+3.000"), (1, None, None, 1, "")}
 
 
 def test_element_matrix_one_row_per_counted_element(spark, sf001):

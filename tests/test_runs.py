@@ -4,10 +4,12 @@ import tempfile
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from plumbline import jobs
 from plumbline.plans import runs
+from plumbline.plans.history import merge_run
 from plumbline.streaming.export_counts import weekly_export_counts
 
 
@@ -27,28 +29,62 @@ def test_history_merge_is_idempotent(spark, sf001):
     assert sorted(card + [tuple(r) for r in other]) == first
 
 
+def _history(spark, path=None):
+    return runs.history_table(spark, "sources", path or tempfile.mkdtemp(prefix="history-"))
+
+
+def _run(spark, ts, *values):
+    return spark.createDataFrame([(ts, v, "АР", 1, 0, 0, 0, 0, 1.0) for v in values], runs.SCORECARD_SCHEMA)
+
+
 def test_history_ignores_uncommitted_load(spark):
-    path = tempfile.mkdtemp(prefix="history-")
-    table = runs.history_table(spark, path)
-    rows = [(datetime(2027, 1, 4), 1, "АР", 1, 0, 0, 0, 0, 1.0)]
-    table.commit(spark.createDataFrame(rows, runs.SCORECARD_SCHEMA))
-    # A load stopped half way: a version folder without _SUCCESS.
-    spark.createDataFrame(rows * 3, runs.SCORECARD_SCHEMA).write.parquet(f"{path}/v=2")
     import os
 
-    os.remove(f"{path}/v=2/_SUCCESS")
-    assert table.read().count() == 1
-    table.commit(spark.createDataFrame(rows * 2, runs.SCORECARD_SCHEMA))
-    assert table.current_version() == 3 and table.read().count() == 2
+    table, ts = _history(spark), datetime(2027, 1, 4)
+    table.load(_run(spark, ts, 1), ts)
+    # A load stopped half way: a newer folder without _SUCCESS.
+    stopped = f"{table.path}/run={runs.run_stamp(ts)}/attempt={10**19}-{'0' * 32}"
+    _run(spark, ts, 2, 3, 4).write.parquet(stopped)
+    os.remove(f"{stopped}/_SUCCESS")
+    assert [r["project_id"] for r in table.read().collect()] == [1]
+    table.load(_run(spark, ts, 5, 5), ts)
+    assert [r["project_id"] for r in table.read().collect()] == [5, 5]
+
+
+def test_history_given_to_a_filled_table_is_the_base(spark):
+    old, ts, given = datetime(2026, 12, 21), datetime(2027, 1, 4), datetime(2026, 12, 28)
+    table = _history(spark)
+    table.load(_run(spark, old, 1), old)
+    merged = merge_run(table, _run(spark, ts, 2), ts, given=_run(spark, given, 7, 7).unionByName(_run(spark, ts, 9)))
+    expected = [(given, 7), (given, 7), (ts, 2)]
+    assert sorted((r["datetime"], r["project_id"]) for r in merged.collect()) == expected
+    assert sorted((r["datetime"], r["project_id"]) for r in table.read().collect()) == expected
+
+
+def test_overlapping_loads_lose_nothing(spark):
+    path = tempfile.mkdtemp(prefix="history-")
+    first, second = _history(spark, path), _history(spark, path)
+    a, b = datetime(2026, 12, 28), datetime(2027, 1, 4)
+    rows = first.read().unionByName(_run(spark, a, 1))  # read before the other load has begun
+    second.load(_run(spark, b, 2), b)
+    first.load(rows, a)
+    assert sorted(r["project_id"] for r in first.read().collect()) == [1, 2]
+
+
+def test_weekly_and_incremental_runs_share_the_history(spark, sf001):
+    ts = datetime(2027, 1, 4)
+    weekly = _rows(jobs.weekly_scorecard(spark, sf001, ts, output_dir=tempfile.mkdtemp(prefix="weekly-")))
+    jobs.changed_project_scorecard(spark, sf001, datetime(2026, 12, 1), ts)
+    assert [r for r in _rows(runs.history_table(spark, sf001).read()) if r[0] == ts] == weekly
 
 
 def test_weekly_run_writes_findings_and_history(spark, sf001):
     out = tempfile.mkdtemp(prefix="weekly-")
     ts = datetime(2027, 1, 4)
-    a = _rows(jobs.weekly_scorecard(spark, sf001, ts, output_dir=out))
-    b = _rows(jobs.weekly_scorecard(spark, sf001, ts, output_dir=out))
+    a = _rows(jobs.weekly_scorecard(spark, sf001, ts, output_dir=out, history_path=f"{out}/history"))
+    b = _rows(jobs.weekly_scorecard(spark, sf001, ts, output_dir=out, history_path=f"{out}/history"))
     assert a == b == _rows(jobs.scorecard(spark, sf001, ts))
-    assert runs.history_table(spark, f"{out}/history").read().count() == len(a)
+    assert runs.history_table(spark, sf001, f"{out}/history").read().count() == len(a)
     attempts = {}
     for name in runs.FINDING_TABLES:
         assert runs.read_findings(spark, out, ts, name) is not None
@@ -154,10 +190,11 @@ def test_weekly_run_resumes_after_a_stop(spark, sf001):
     junk.write.parquet(f"{out}/findings/rejected_projects/run={stamp}/attempt={0:020d}-{'0' * 32}")
     os.remove(f"{out}/findings/rejected_projects/run={stamp}/attempt={0:020d}-{'0' * 32}/_SUCCESS")
     partial = spark.createDataFrame([(ts, 1, "АР", 9, 9, 9, 9, 9, 0.1)] * 3, runs.SCORECARD_SCHEMA)
-    partial.write.parquet(f"{out}/history/v=1")
-    os.remove(f"{out}/history/v=1/_SUCCESS")
-    assert _rows(jobs.weekly_scorecard(spark, sf001, ts, output_dir=out)) == card
-    assert _rows(runs.history_table(spark, f"{out}/history").read()) == card
+    stopped = f"{out}/history/run={stamp}/attempt={0:020d}-{'0' * 32}"
+    partial.write.parquet(stopped)
+    os.remove(f"{stopped}/_SUCCESS")
+    assert _rows(jobs.weekly_scorecard(spark, sf001, ts, output_dir=out, history_path=f"{out}/history")) == card
+    assert _rows(runs.history_table(spark, sf001, f"{out}/history").read()) == card
     assert _rows(runs.read_findings(spark, out, ts, "rejected_projects")) == _rows(jobs.rejected_projects(spark, sf001))
 
 
@@ -166,4 +203,23 @@ def test_incremental_run_keeps_other_projects_rows(spark, sf001):
     ts = datetime(2027, 1, 4)
     full = _rows(jobs.scorecard_history_merge(spark, sf001, ts, history_path=path))
     jobs.changed_project_scorecard(spark, sf001, datetime(2026, 1, 1), ts, history_path=path)
-    assert _rows(runs.history_table(spark, path).read()) == full
+    assert _rows(runs.history_table(spark, sf001, path).read()) == full
+
+
+def test_streaming_scorecard_follows_its_source(spark, sf001):
+    import os
+    import shutil
+
+    folder, ts = tempfile.mkdtemp(prefix="src-"), datetime(2027, 1, 4)
+    for f in os.listdir(sf001):
+        if f.endswith(".parquet"):
+            shutil.copyfile(os.path.join(sf001, f), os.path.join(folder, f))
+    state = tempfile.mkdtemp()
+    first = _rows(jobs.scorecard_streaming(spark, folder, ts, state_dir=state))
+    values = pq.read_table(f"{sf001}/instance_values.parquet")
+    pq.write_table(values.slice(0, 0), f"{folder}/instance_values.parquet")
+    with pytest.raises(ValueError, match="has changed"):
+        jobs.scorecard_streaming(spark, folder, ts, state_dir=state)
+    spark.catalog.refreshByPath(folder)
+    emptied = _rows(jobs.scorecard_streaming(spark, folder, ts))
+    assert emptied == _rows(jobs.scorecard(spark, folder, ts)) != first
