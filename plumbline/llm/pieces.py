@@ -50,6 +50,9 @@ class PieceTransducer:
                        else p.piece.replace(MARK, " ").encode() for p in model.pieces]
         self.edges = lru_cache(maxsize=None)(self._edges)  # one entry for each piece at most
         self.weight = lru_cache(maxsize=500_000)(self._weight)
+        # Characters that stand next to each other in some piece; between others no piece can span.
+        self.pairs = {p[i:i + 2] for p in self.arcs for i in range(len(p) - 1)}
+        self.stem = lru_cache(maxsize=300_000)(self.path)
         self.words = WordTable(lambda words: [pack(f"<{len(x)}i", *x) for x in map(self.word, words)])
         self.runs = WordTable(lambda runs: [pack(f"<{len(x)}i", *x) for x in map(self.path, runs)])
 
@@ -93,36 +96,43 @@ class PieceTransducer:
     def path(self, word: str) -> list[int]:
         """Piece ids on the shortest path of one normalised word.
 
-        All weights are 0 or infinite, so the first finite arc into a position is on a shortest path.
+        All weights are 0 or infinite, so any path of finite weight is a shortest one. The search goes
+        forward by the longest piece; a place from which no arc leads on is not entered again.
         """
         if word[:2] == MARK * 2:  # merges within a run of equal marks are tied, so the run is merged as such
             return [x for p in self.merged(word) for x in self._ids(p)]
         arcs, beginnings, weight, n = self.arcs, self.beginnings, self.weight, len(word)
-        back = [""] * (n + 1)
-        for start in range(n):
-            last, end, piece = back[start], start + 1, word[start]
-            free = last not in arcs
-            if piece not in arcs and not back[end]:
-                back[end] = piece  # byte arcs
+        found, at, dead = [], 0, set()
+        while at < n:
+            piece, end = word[at], at + 1
+            onward = [] if piece in arcs else [piece]  # byte arcs
             while piece in beginnings:
-                if not back[end] and piece in arcs and (free or not weight(last, piece)):
-                    back[end] = piece
+                if piece in arcs:
+                    onward.append(piece)
                 end += 1
                 if end > n:
                     break
-                piece = word[start:end]
-        found, end = [], n
-        while end:
-            found.append(back[end])
-            end -= len(back[end])
-        return [x for p in reversed(found) for x in self._ids(p)]
+                piece = word[at:end]
+            last = found[-1] if found and found[-1] in arcs else None
+            for piece in reversed(onward):
+                if at + len(piece) not in dead and (last is None or piece not in arcs or not weight(last, piece)):
+                    found.append(piece)
+                    at += len(piece)
+                    break
+            else:
+                dead.add(at)
+                at -= len(found.pop())
+        return [x for p in found for x in self._ids(p)]
 
     def _ids(self, piece: str) -> list[int]:
         return [self.arcs[piece]] if piece in self.arcs else [self.byte_arcs[b] for b in piece.encode("utf-8", "replace")]
 
     def word(self, word: str) -> list[int]:
         """Ids of a word that follows a space, or of a line break and the word that follows it."""
-        return [self.byte_arcs[10], *self.path(word[1:])] if word[:1] == "\n" else self.path(MARK + word)
+        before, rest = ([self.byte_arcs[10]], word[1:]) if word[:1] == "\n" else ([], MARK + word)
+        if len(rest) > 2 and rest[-2:] not in self.pairs:  # such as a full stop after a word seen before
+            return [*before, *self.stem(rest[:-1]), *self.path(rest[-1])]
+        return [*before, *self.stem(rest)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Piece ids of each text as little-endian 32-bit integers."""
