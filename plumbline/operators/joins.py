@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size of a lookup table that is shipped to every executor.
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Most memory that a lookup table may take on every executor.
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
+# Per row of a hash table: header and pointers, and 8 bytes for each column.
+ROW_BYTES, COLUMN_BYTES = 32, 8
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -20,13 +22,22 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def memory_bytes(df: DataFrame) -> int:
+    """Memory that the rows take as a hash table: their number by their width, texts at full length."""
+    texts = [F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0))
+             for f in df.schema if f.dataType.typeName() in ("string", "binary", "array", "map", "struct")]
+    row = sum(texts, F.lit(ROW_BYTES + COLUMN_BYTES * len(df.columns)).cast("long"))
+    return df.agg(F.sum(row).alias("bytes")).first()["bytes"] or 0
+
+
 def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Mark a lookup table for broadcast when its estimated size is at most `max_bytes`.
+    """Mark a lookup table for broadcast when it takes at most `max_bytes` of memory.
 
-    Beyond the limit the table is returned unmarked and joins fall back to a shuffle join, with
-    adaptive execution still free to broadcast it once its real size is known.
+    Columnar files can be many times smaller than their rows, so tables whose files are small enough
+    are measured by their rows too. Beyond the limit the table is returned unmarked and joins fall
+    back to a shuffle join.
     """
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes and memory_bytes(df) <= max_bytes else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -82,7 +82,9 @@ class Audit:
         Small stages rarely fill a cluster: parameter usage and the narrowed values are scanned side
         by side, then the base-point, level and family-status tables.
         """
-        self._link_keys
+        self._file_keys
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(lambda name: getattr(self, name), ["_link_keys", "_used_types", "_wanted_ids"]))
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             list(pool.map(lambda name: getattr(self, name), ["used_parameters", "_value_candidates"]))
         self._unique_names
@@ -195,9 +197,11 @@ class Audit:
         return self.rendered_parameter_values.join(names, ["project_id", "parameter_id"], "left")
 
     @cached_property
-    def _typed_type_keys(self) -> DataFrame:
-        """Distinct (file, type) pairs that some typed instance uses."""
-        return self._typed_instances.select("file_id", F.col("type_id").alias("element_id")).distinct()
+    def _used_types(self) -> DataFrame:
+        """Types that some typed instance uses, with their family name; far fewer rows than elements."""
+        used = self._typed_instances.select("project_id", "file_id", "type_id").distinct()
+        types = self.src.element_types.select("file_id", "type_id", "family_name")
+        return materialize(used.join(types, ["file_id", "type_id"], "left"))
 
     @cached_property
     def used_parameters(self) -> DataFrame:
@@ -205,7 +209,8 @@ class Audit:
         inst = (self._instance_usage if self._instance_usage is not None
                 else self.src.instance_values.select("file_id", "parameter_id").distinct())
         typ = (self.src.type_values.select("file_id", "element_id", "parameter_id")
-               .join(self._typed_type_keys, ["file_id", "element_id"], "left_semi")
+               .join(self._used_types.select("file_id", F.col("type_id").alias("element_id")),
+                     ["file_id", "element_id"], "left_semi")
                .select("file_id", "parameter_id").distinct())
         pairs = inst.unionByName(typ).join(self._file_keys.select("file_id", "project_id"), "file_id")
         return materialize(pairs.select("project_id", "parameter_id").distinct())
@@ -479,7 +484,10 @@ class Audit:
     # ------------------------------------------------------------------ linked models
     @cached_property
     def _link_elements(self) -> DataFrame:
-        return self._elements.where(F.col("category_name") == rules.LINK_CATEGORY).select(
+        """Elements of the link category with their type name; the category is filtered before the join."""
+        links = self._categories.where(F.col("category_name") == rules.LINK_CATEGORY).select("category_id")
+        types = self.src.element_types.select("file_id", "type_id", "type_name")
+        return self._typed_instances.join(links, "category_id").join(types, ["file_id", "type_id"], "left").select(
             "project_id", "file_id", "element_id", "type_name")
 
     @cached_property
@@ -525,7 +533,7 @@ class Audit:
     @cached_property
     def family_copies(self) -> DataFrame:
         """Distinct family names per project with whether they are a copy of another name."""
-        return flag_suffix_copies(self.model_elements.select("project_id", "family_name"), ["project_id"])
+        return flag_suffix_copies(self._used_types, ["project_id"])
 
     @cached_property
     def _family_statuses(self) -> DataFrame:
@@ -595,7 +603,7 @@ class Audit:
         reasons = [
             active.join(names, "name", "left_semi").select("project_id", F.lit("duplicate_name").alias("reason")),
             self._files.where(F.col("file_name").isNull()).select("project_id", F.lit("null_file_name")),
-            self.model_elements.where(F.col("family_name").isNull()).select("project_id", F.lit("null_family_name")),
+            self._used_types.where(F.col("family_name").isNull()).select("project_id", F.lit("null_family_name")),
             self._base_points.where(F.col("_bad")).select("project_id", F.lit("bad_coordinate")),
             self._level_rows.where(F.col("_bad_elevation")).select("project_id", F.lit("bad_elevation")),
             self._level_rows.where(F.col("_bad_token")).select("project_id", F.lit("bad_level_token")),
