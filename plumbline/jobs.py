@@ -1,7 +1,8 @@
 """Entry points: each job reads the sources from a folder and returns one result table.
 
 Every function takes a SparkSession and the folder holding the source tables
-(`<folder>/<table>.parquet`); optional arguments default to the weekly run's settings.
+(`<folder>/<table>.parquet`), or, but for streaming jobs, ready `Sources` such as those with registries
+read from files; optional arguments default to the weekly run's settings.
 """
 
 from __future__ import annotations
@@ -447,5 +448,5 @@ def file_section_model(spark: SparkSession, source_dir: str, seed: int = 7) -> D
 
 
 def element_parameter_matrix(spark: SparkSession, source_dir: str, category_name: str | None = None) -> DataFrame:
-    """One row per counted element, one column per parameter name."""
+    """One row per counted element of a category (default: the largest), one column per parameter name."""
     return reports.element_parameter_matrix(audit_of(spark, source_dir), category_name)

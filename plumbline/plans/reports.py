@@ -8,6 +8,7 @@ once per instance of its type, so counts are multiplied instead of rows being co
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from plumbline import rules
 from plumbline.functions.values import render_value
 from plumbline.operators.copies import suffix_chains
 from plumbline.operators.graph import chain_roots, reachability
+from plumbline.operators.joins import materialize, small_side
 from plumbline.plans import scores
 from plumbline.plans.attempts import write_attempt
 from plumbline.plans.audit import Audit
@@ -304,45 +306,74 @@ def similar_parameter_names(audit: Audit) -> DataFrame:
                                                F.array_join("_l", " | ").alias("name_list"))
 
 
-def _fill_facts(audit: Audit) -> DataFrame:
-    """One row per counted element and parameter name: (project, category, element, name, filled)."""
-    elements = audit._elements.where(F.col("filtration")).select(
-        "project_id", "file_id", "element_id", "category_name").distinct()
-    values = audit.named_parameter_values.where(F.col("parameter_name").isNotNull())
-    per_element = values.groupBy("file_id", "element_id", "parameter_name").agg(
-        F.bool_or(~_blank(F.col("value"))).alias("filled"))
-    return elements.join(per_element, ["file_id", "element_id"])
+def _counted_elements(audit: Audit) -> DataFrame:
+    """Counted elements by project and category, with all their types and `type_id` if there is just one."""
+    typed = audit._typed_instances.join(audit._categories, "category_id", "left")
+    per_element = typed.groupBy("file_id", "element_id").agg(
+        F.collect_set("type_id").alias("types"),
+        F.collect_set(F.when(F.col("_counted"), F.struct("project_id", "category_name"))).alias("_in"))
+    return materialize(per_element.select(
+        "file_id", "element_id", "types", F.when(F.size("types") == 1, F.get("types", 0)).alias("type_id"),
+        F.explode("_in").alias("_in")).select("*", "_in.*").drop("_in"))
 
 
-def parameter_fill_rates(audit: Audit) -> DataFrame:
-    elements = audit._elements.where(F.col("filtration")).select(
-        "project_id", "file_id", "element_id", "category_name").distinct()
-    per_category = elements.groupBy("project_id", "category_name").agg(F.count(F.lit(1)).alias("elements"))
-    facts = _fill_facts(audit)
-    filled = facts.groupBy("project_id", "category_name", "parameter_name").agg(
-        F.count_if("filled").alias("filled"))
-    out = filled.join(per_category, ["project_id", "category_name"])
-    return out.select("project_id", "category_name", "parameter_name", F.col("elements").cast("long"),
-                      F.col("filled").cast("long"), (F.col("filled") / F.col("elements")).alias("fill_rate"))
-
-
-def approx_parameter_fill_rates(audit: Audit, rsd: float = 0.01) -> DataFrame:
-    """Fill rates from HyperLogLog distinct counts: one pass, no exact per-element de-duplication."""
-    elements = audit._elements.where(F.col("filtration")).select("project_id", "file_id", "element_id",
-                                                                 "category_name")
-    key = F.xxhash64("file_id", "element_id")
-    per_category = elements.groupBy("project_id", "category_name").agg(
-        F.approx_count_distinct(key, rsd).alias("elements"))
-    values = audit.named_parameter_values.where(F.col("parameter_name").isNotNull()).select(
-        "file_id", "element_id", "parameter_name", (~_blank(F.col("value"))).alias("_filled"))
-    joined = values.join(elements.select("file_id", "element_id", "project_id", "category_name").distinct(),
-                         ["file_id", "element_id"])
-    filled = joined.groupBy("project_id", "category_name", "parameter_name").agg(
-        F.approx_count_distinct(F.when(F.col("_filled"), key), rsd).alias("filled"))
-    out = filled.join(per_category, ["project_id", "category_name"])
+def _named_fills(audit: Audit, rows: DataFrame) -> DataFrame:
+    """Whether each value row is filled, under its parameter's name."""
+    names = audit._unique_names.where(F.col("parameter_name").isNotNull())
+    return rows.withColumn("filled", ~_blank(render_value())).join(names, ["project_id", "parameter_id"]).select(
+        "file_id", "element_id", "parameter_name", "filled")
+
+
+def _type_fills(audit: Audit) -> DataFrame:
+    """(file_id, type_id, parameter_name, filled) of every type."""
+    fills = _named_fills(audit, audit._type_raw()).withColumnRenamed("element_id", "type_id")
+    return small_side(materialize(fills.groupBy("file_id", "type_id", "parameter_name").agg(F.bool_or("filled").alias("filled"))))
+
+
+def _fill_rates(elements: DataFrame, filled: DataFrame) -> DataFrame:
+    per_category = elements.groupBy("project_id", "category_name").agg(F.count("*").alias("elements"))
     rate = F.least(F.lit(1.0), F.col("filled") / F.col("elements"))
-    return out.select("project_id", "category_name", "parameter_name", F.col("elements").cast("long"),
-                      F.col("filled").cast("long"), rate.alias("fill_rate"))
+    return filled.join(per_category, ["project_id", "category_name"]).select(
+        "project_id", "category_name", "parameter_name", "elements", F.col("filled").cast("long"), rate.alias("fill_rate"))
+
+
+def parameter_fill_rates(audit: Audit) -> DataFrame:
+    """Share of counted elements with a filled value, by category and parameter name.
+
+    Names that a type fills count once per element of the type; only values set on elements
+    themselves are looked at one by one. The few elements with several types take part there.
+    """
+    elements, types = _counted_elements(audit), _type_fills(audit)
+    group = ["project_id", "category_name", "parameter_name"]
+    per_type = elements.where(F.col("type_id").isNotNull()).groupBy("project_id", "category_name", "file_id", "type_id").agg(
+        F.count("*").alias("_n"))
+    inherited = per_type.join(types, ["file_id", "type_id"]).groupBy(*group).agg(
+        F.sum(F.when(F.col("filled"), F.col("_n")).otherwise(0)).alias("filled"))
+    several = elements.where(F.col("type_id").isNull()).select("file_id", "element_id", F.explode("types").alias("type_id"))
+    own = _named_fills(audit, audit._instance_raw()).unionByName(
+        several.join(types, ["file_id", "type_id"]).select("file_id", "element_id", "parameter_name", "filled"))
+    own = own.groupBy("file_id", "element_id", "parameter_name").agg(F.bool_or("filled").alias("_own"))
+    by_type = types.where("filled").withColumnRenamed("filled", "_by_type")
+    only_own = own.join(elements.drop("types"), ["file_id", "element_id"]).join(
+        by_type, ["file_id", "type_id", "parameter_name"], "left").groupBy(*group).agg(
+        F.count_if(F.col("_own") & F.col("_by_type").isNull()).alias("filled"))
+    return _fill_rates(elements, inherited.unionByName(only_own).groupBy(*group).agg(F.sum("filled").alias("filled")))
+
+
+def approx_parameter_fill_rates(audit: Audit, lg_config_k: int = 14) -> DataFrame:
+    """Fill rates from sketches: one of the elements of each type, merged for every name the type
+    fills, and one of the elements that carry a value themselves. No value is grouped by element."""
+    elements, types = _counted_elements(audit), _type_fills(audit)
+    group = ["project_id", "category_name", "parameter_name"]
+    sketch = lambda keep: F.hll_sketch_agg(F.when(keep, F.xxhash64("file_id", "element_id")), F.lit(lg_config_k))
+    per_type = elements.withColumn("type_id", F.explode("types")).groupBy(
+        "project_id", "category_name", "file_id", "type_id").agg(sketch(F.lit(True)).alias("_s"))
+    inherited = per_type.join(types, ["file_id", "type_id"]).groupBy(*group).agg(
+        F.hll_union_agg(F.when(F.col("filled"), F.col("_s"))).alias("_s"))
+    own = _named_fills(audit, audit._instance_raw()).join(elements.drop("types", "type_id"), ["file_id", "element_id"]).groupBy(
+        *group).agg(sketch(F.col("filled")).alias("_s"))
+    merged = inherited.unionByName(own).groupBy(*group).agg(F.hll_sketch_estimate(F.hll_union_agg("_s")).alias("filled"))
+    return _fill_rates(elements, merged.fillna(0, ["filled"]))
 
 
 def approx_family_share(audit: Audit, lg_config_k: int = 21) -> DataFrame:
@@ -389,65 +420,62 @@ def level_consistency(audit: Audit) -> DataFrame:
         F.bool_or(master).alias("in_master"))
 
 
-def level_elevation_outliers(audit: Audit, tolerance: float = 0.15) -> DataFrame:
+def level_elevation_outliers(audit: Audit, tolerance: float = 0.15, same_level_mm: int = 300) -> DataFrame:
     """Levels off the project's storey grid.
 
-    The typical storey height of a project is the median gap between its consecutive distinct
-    level elevations (working and master files together). A level is an outlier when its
-    distance from the project's lowest elevation is not within `tolerance` storeys of a whole
-    number of storeys.
+    Elevations at most `same_level_mm` above the next lower one belong to the same storey, as
+    structure and finish do. The storey height is the median gap between storeys, and the grid
+    lies where most levels are (their mean phase). A level is an outlier when it is more than
+    `tolerance` storeys away from the grid. Projects with one storey have no grid and no outliers.
     """
     lv = audit.level_findings.where(F.col("benchmark").isNotNull())
-    distinct = lv.select("project_id", "benchmark").distinct()
     w = Window.partitionBy("project_id").orderBy("benchmark")
-    gaps = distinct.withColumn("_gap", F.col("benchmark") - F.lag("benchmark").over(w)).where(F.col("_gap") > 0)
-    grid = gaps.groupBy("project_id").agg(F.percentile("_gap", 0.5).alias("storey_height_mm"))
-    base = distinct.groupBy("project_id").agg(F.min("benchmark").alias("_base"))
-    out = lv.join(grid, "project_id", "left").join(base, "project_id")
-    storeys = (F.col("benchmark") - F.col("_base")) / F.col("storey_height_mm")
-    off = F.abs(storeys - F.rint(storeys))
-    return out.select(
+    below = F.col("benchmark") - F.lag("benchmark").over(w)
+    storeys = lv.select("project_id", "benchmark").distinct().withColumn("_below", below).where(
+        F.col("_below").isNull() | (F.col("_below") > same_level_mm))
+    height = storeys.withColumn("_gap", below).groupBy("project_id").agg(F.percentile("_gap", 0.5).alias("storey_height_mm"))
+    turn = 2 * F.pi() * F.col("benchmark") / F.col("storey_height_mm")
+    phase = lv.join(height, "project_id").groupBy("project_id", "storey_height_mm").agg(
+        (F.atan2(F.avg(F.sin(turn)), F.avg(F.cos(turn))) / (2 * F.pi())).alias("_phase"))
+    place = F.col("benchmark") / F.col("storey_height_mm") - F.col("_phase")
+    off = F.abs(place - F.rint(place))
+    return lv.join(phase, "project_id", "left").select(
         "project_id", "file_id", "section", "element_id", "name", "benchmark", "storey_height_mm",
         (off * F.col("storey_height_mm")).alias("grid_offset_mm"),
         F.coalesce(off > tolerance, F.lit(False)).alias("is_outlier"))
 
 
 # ---------------------------------------------------------------------------- sources
-def dangling_references(src: Sources, quarantine_dir: str | None = None) -> DataFrame:
-    """Rows pointing to a file, type, family, category, element or parameter that does not exist."""
+def dangling_references(src: Sources, quarantine_dir: str) -> DataFrame:
+    """Rows pointing to a file, type, family, category, element or parameter that does not exist.
+
+    Each table is read once for all its checks. Its failing rows are written under
+    `<quarantine_dir>/<table>`, in one folder per check, and counted from there.
+    """
+    types = src.element_types.select("file_id", "type_id")
+    definitions = ("parameter", src.parameter_defs.select("file_id", "parameter_id"), F.lit(True))
+    further = {
+        "element_instances": [
+            ("type", types, F.col("type_id") != -1),
+            ("family", src.loaded_families.select("file_id", "revit_family_id"), F.col("revit_family_id").isNotNull()),
+            ("category", src.categories.select("category_id"), F.col("category_id").isNotNull())],
+        "instance_values": [("element", src.element_instances.select("file_id", "element_id"), F.lit(True)), definitions],
+        "type_values": [("type_value", types.withColumnRenamed("type_id", "element_id"), F.lit(True)), definitions],
+    }
     files = src.model_files.select("file_id", "project_id").distinct()
-    types = src.element_types.select("file_id", "type_id").distinct()
-    checks: list[tuple[str, str, DataFrame]] = []
-    for name in FILE_SCOPED:
-        checks.append(("file", name, src.table(name).join(files.select("file_id"), "file_id", "left_anti")))
-    inst = src.element_instances
-    checks.append(("type", "element_instances",
-                   inst.where(F.col("type_id") != -1).join(types, ["file_id", "type_id"], "left_anti")))
-    fams = src.loaded_families.select("file_id", "revit_family_id").distinct()
-    checks.append(("family", "element_instances", inst.where(F.col("revit_family_id").isNotNull()).join(
-        fams, ["file_id", "revit_family_id"], "left_anti")))
-    cats = src.categories.select("category_id").distinct()
-    checks.append(("category", "element_instances",
-                   inst.where(F.col("category_id").isNotNull()).join(cats, "category_id", "left_anti")))
-    elements = inst.select("file_id", "element_id").distinct()
-    checks.append(("element", "instance_values",
-                   src.instance_values.join(elements, ["file_id", "element_id"], "left_anti")))
-    checks.append(("type_value", "type_values", src.type_values.join(
-        types.withColumnRenamed("type_id", "element_id"), ["file_id", "element_id"], "left_anti")))
-    defs = src.parameter_defs.select("file_id", "parameter_id").distinct()
-    for name in ("instance_values", "type_values"):
-        checks.append(("parameter", name, src.table(name).join(defs, ["file_id", "parameter_id"], "left_anti")))
     counts = []
-    for check, table, failing in checks:
-        tagged = failing.join(files, "file_id", "left")
-        if quarantine_dir:
-            write_attempt(tagged, f"{quarantine_dir.rstrip('/')}/{check}/{table}")
-        counts.append(tagged.groupBy("project_id").agg(F.count(F.lit(1)).alias("failing_rows"))
-                      .select(F.lit(check).alias("check"), "project_id", "failing_rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.groupBy("check", "project_id").agg(F.sum("failing_rows").cast("long").alias("failing_rows"))
+    for table in FILE_SCOPED:
+        rows = tagged = src.table(table)
+        failed = []
+        for check, known, applies in [("file", files.select("file_id"), F.lit(True)), *further.get(table, [])]:
+            found = small_side(known.distinct()).withColumn(f"_{check}", F.lit(True))
+            tagged = tagged.join(found, known.columns, "left")
+            failed.append(F.when(applies & F.col(f"_{check}").isNull(), check))
+        failing = tagged.select(*rows.columns, F.explode(F.array_compact(F.array(*failed))).alias("check")).join(
+            files, "file_id", "left")
+        folder = write_attempt(failing, f"{quarantine_dir.rstrip('/')}/{table}", ["check"])
+        counts.append(rows.sparkSession.read.schema(failing.schema).parquet(folder).select("check", "project_id"))
+    return reduce(DataFrame.union, counts).groupBy("check", "project_id").agg(F.count("*").alias("failing_rows"))
 
 
 def repeated_source_rows(src: Sources) -> DataFrame:
@@ -516,19 +544,41 @@ def linked_model_reach(audit: Audit) -> DataFrame:
 
 
 def element_parameter_matrix(audit: Audit, category_name: str | None = None) -> DataFrame:
-    """One row per counted element, one column per parameter name (smallest value when several).
+    """One row per counted element of a category, one column per parameter name (smallest value when several).
 
-    The column list is the distinct parameter names found on the chosen elements.
+    Without a category, the one with the most elements. Columns are the names found in the
+    category; names that differ only in case from an earlier one or a key get a number.
     """
-    elements = audit._elements.where(F.col("filtration"))
-    if category_name is not None:
-        elements = elements.where(F.col("category_name") == category_name)
-    keys = elements.select("project_id", "file_id", "element_id", "category_name").distinct()
+    keys = ["project_id", "file_id", "element_id", "category_name"]
+    elements = _counted_elements(audit).select(*keys)
+    if category_name is None:
+        largest = elements.where(F.col("category_name").isNotNull()).groupBy("category_name").count().orderBy(
+            F.desc("count"), "category_name").first()
+        category_name = largest["category_name"] if largest else ""
+    elements = elements.where(F.col("category_name") == category_name)
     values = audit.named_parameter_values.where(F.col("parameter_name").isNotNull()).join(
-        keys.select("file_id", "element_id"), ["file_id", "element_id"], "left_semi")
+        elements.select("file_id", "element_id"), ["file_id", "element_id"], "left_semi").select(
+        "file_id", "element_id", "parameter_name", "value")
+    values = materialize(values)
     names = sorted(r["parameter_name"] for r in values.select("parameter_name").distinct().collect())
-    wide = values.groupBy("file_id", "element_id").pivot("parameter_name", names).agg(F.min("value"))
-    return keys.join(wide, ["file_id", "element_id"], "left")
+    columns = _unique_columns(names, keys)
+    wide = values.groupBy("file_id", "element_id").pivot("parameter_name", names).agg(F.min("value")) if names else \
+        values.select("file_id", "element_id").distinct()
+    return elements.join(wide.toDF("file_id", "element_id", *columns), ["file_id", "element_id"], "left").select(
+        *keys, *[F.col(f"`{c.replace('`', '``')}`") for c in columns])
+
+
+def _unique_columns(names: list[str], taken: list[str]) -> list[str]:
+    """The names, numbered where they equal another column but for case."""
+    seen, out = {t.lower() for t in taken}, []
+    for name in names:
+        column, n = name, 1
+        while column.lower() in seen:
+            n += 1
+            column = f"{name} ({n})"
+        seen.add(column.lower())
+        out.append(column)
+    return out
 
 
 # ---------------------------------------------------------------------------- scorecard roll-ups

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from plumbline.operators.joins import materialize, small_side
 from plumbline.plans import scores
 from plumbline.plans.audit import Audit, timestamp_literal
 from plumbline.plans.attempts import read_latest, write_attempt
 from plumbline.plans.history import RunHistory, merge_run
 from plumbline.session import apply_audit_conf, work_dir
-from plumbline.sources.schemas import FILE_SCOPED, SHARED
+from plumbline.sources.schemas import FILE_SCOPED, SCHEMAS, SHARED
 from plumbline.sources.tables import Sources, load_sources
 
 SCORECARD_SCHEMA = StructType(
@@ -25,6 +26,9 @@ SCORECARD_SCHEMA = StructType(
     + [StructField("correct_family", DoubleType())]
 )
 
+# Rows of one project in a snapshot file.
+SNAPSHOT_FILE_ROWS = 5_000_000
+
 # Finding tables written by every weekly run, so each score can be explained row by row
 # (folder name -> audit table; family statuses keep the element's filtration and section).
 FINDING_TABLES = {
@@ -44,9 +48,10 @@ FINDING_TABLES = {
 }
 
 
-def sources_of(spark: SparkSession, source_dir: str) -> Sources:
+def sources_of(spark: SparkSession, source: str | Sources) -> Sources:
+    """The sources in a folder of tables, or those given as they are."""
     apply_audit_conf(spark)
-    return load_sources(spark, source_dir)
+    return source if isinstance(source, Sources) else load_sources(spark, source)
 
 
 def newest_export(src: Sources) -> datetime:
@@ -67,10 +72,14 @@ def utc_naive(ts: datetime) -> datetime:
     return ts.astimezone(timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
 
 
-def history_table(spark: SparkSession, source_dir: str, path: str | None = None) -> RunHistory:
+def history_table(spark: SparkSession, source_dir: str | Sources, path: str | None = None) -> RunHistory:
     """The scorecard history that all runs over `source_dir` share, unless `path` names another."""
+    if path is None and isinstance(source_dir, Sources):
+        raise ValueError("sources without a folder need a history path")
+    if path is not None:
+        return RunHistory(spark, path, SCORECARD_SCHEMA)
     own = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return RunHistory(spark, path or work_dir(spark, "scorecard_history", own), SCORECARD_SCHEMA)
+    return RunHistory(spark, work_dir(spark, "scorecard_history", own), SCORECARD_SCHEMA)
 
 
 def restrict_files(src: Sources, files: DataFrame) -> Sources:
@@ -177,6 +186,15 @@ def scorecard_as_of(spark: SparkSession, source_dir: str, as_of: datetime | None
     return scores.scorecard(audit)
 
 
+def _grouped_by_project(df: DataFrame) -> DataFrame:
+    """Rows of a project together, in one task per SNAPSHOT_FILE_ROWS rows, so each writes one file."""
+    sizes = df.groupBy(F.col("project_id").alias("_project")).agg(
+        F.ceil(F.count("*") / SNAPSHOT_FILE_ROWS).alias("_files"))
+    spread = df.join(small_side(materialize(sizes)), F.col("project_id").eqNullSafe(F.col("_project")))
+    part = F.pmod(F.xxhash64(*df.columns), F.col("_files"))
+    return spread.repartition("project_id", part).select(df.columns)
+
+
 def source_snapshot(spark: SparkSession, source_dir: str, run_ts: datetime | None = None,
                     snapshot_root: str | None = None) -> DataFrame:
     """Land every source unchanged in a dated snapshot, partitioned by project; row counts per table.
@@ -195,10 +213,10 @@ def source_snapshot(spark: SparkSession, source_dir: str, run_ts: datetime | Non
         df = src.table(name)
         path = f"{root}/{name}"
         if name in ("projects", "model_files"):
-            back = spark.read.parquet(write_attempt(df, path, ["project_id"]))
+            back = spark.read.schema(df.schema).parquet(write_attempt(_grouped_by_project(df), path, ["project_id"]))
         elif name in FILE_SCOPED:
             tagged = df.join(file_projects, "file_id", "left").select(*df.columns, "project_id")
-            back = spark.read.parquet(write_attempt(tagged, path, ["project_id"]))
+            back = spark.read.schema(tagged.schema).parquet(write_attempt(_grouped_by_project(tagged), path, ["project_id"]))
         else:
             assert name in SHARED
             back = spark.read.parquet(write_attempt(df, path)).withColumn("project_id", F.lit(None).cast("long"))
@@ -212,7 +230,10 @@ def source_snapshot(spark: SparkSession, source_dir: str, run_ts: datetime | Non
 
 def read_snapshot(spark: SparkSession, snapshot_root: str, run_ts: datetime, name: str) -> DataFrame | None:
     """One table of a run's snapshot: the newest committed attempt."""
-    return read_latest(spark, f"{snapshot_root.rstrip('/')}/run={run_stamp(run_ts)}/{name}")
+    schema = SCHEMAS[name]
+    if name in FILE_SCOPED:
+        schema = StructType([*schema, StructField("project_id", LongType())])
+    return read_latest(spark, f"{snapshot_root.rstrip('/')}/run={run_stamp(run_ts)}/{name}", schema)
 
 
 def read_findings(spark: SparkSession, output_dir: str, run_ts: datetime, name: str) -> DataFrame | None:

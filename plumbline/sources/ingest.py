@@ -74,19 +74,13 @@ def family_registry_ingest(registry: DataFrame) -> DataFrame:
     return registry.distinct()
 
 
-def family_registry_workbook_ingest(cells: DataFrame, book: str, sheet: str | None = None) -> DataFrame:
-    """Distinct family versions from a registry export workbook (first sheet when none is named).
+def family_registry_workbook_ingest(cells: DataFrame, book: str, sheet: str) -> DataFrame:
+    """Distinct family versions from a registry export workbook.
 
     The result has the family registry's columns and types, so it can stand in for, or be
     compared with, the registry read from the database.
     """
-    picked = cells.where(F.col("book") == book)
-    if sheet is None:
-        first = picked.agg(F.min("sheet").alias("_s"))
-        picked = picked.join(first, picked["sheet"] == first["_s"], "left_semi")
-    else:
-        picked = picked.where(F.col("sheet") == sheet)
-    rows = picked.groupBy("sheet", "row_no").agg(
+    rows = cells.where((F.col("book") == book) & (F.col("sheet") == sheet)).groupBy("row_no").agg(
         *[F.max(F.when(F.col("col_name") == header, F.col("value"))).alias(out)
           for header, out in rules.FAMILY_REGISTRY_BOOK_COLUMNS])
     typed = rows.select(

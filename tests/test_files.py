@@ -6,8 +6,11 @@ import tempfile
 import zipfile
 from xml.sax.saxutils import escape
 
-from plumbline.sources.files import read_shared_parameter_files, read_workbooks
+from plumbline import jobs
+from plumbline.sources.files import read_shared_parameter_files, read_workbooks, with_registry_files
 from plumbline.sources.ingest import family_registry_workbook_ingest, shared_parameter_ingest, system_family_ingest
+from tests.builders import registry_lines
+from tests.test_golden import EXPECTED, RUN, golden
 
 
 def _column(n):
@@ -18,8 +21,11 @@ def _column(n):
     return s
 
 
-def write_xlsx(path, sheets):
-    """A minimal workbook: sheets maps a name to rows (lists of text or None), inline strings."""
+def write_xlsx(path, sheets, addresses=True):
+    """A minimal workbook: sheets maps a name to rows (lists of text or None), inline strings.
+
+    Without addresses, cells follow each other, empty ones included.
+    """
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("[Content_Types].xml", '<?xml version="1.0"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>')
@@ -31,7 +37,9 @@ def write_xlsx(path, sheets):
             for r, row in enumerate(rows, start=1):
                 cs = "".join(f'<c r="{_column(c)}{r}" t="inlineStr"><is><t>{escape(v)}</t></is></c>'
                              for c, v in enumerate(row, start=1) if v is not None)
-                cells.append(f'<row r="{r}">{cs}</row>')
+                if not addresses:
+                    cs = "".join("<c/>" if v is None else f'<c t="inlineStr"><is><t>{escape(v)}</t></is></c>' for v in row)
+                cells.append(f'<row r="{r}">{cs}</row>' if addresses else f"<row>{cs}</row>")
             z.writestr(f"xl/worksheets/sheet{i}.xml",
                        '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
                        f'<sheetData>{"".join(cells)}</sheetData></worksheet>')
@@ -82,6 +90,19 @@ def test_family_registry_workbook(spark):
             ["1", "11", "Дверь", "2", "Разрешено", "Однопольная", "Двери"],
             ["2", "21", "Окно", "1", "Устарело", None, "Окна"]]
     write_xlsx(os.path.join(folder, "Выгрузка FM.xlsx"), {"Sheet1": [header, *rows]})
-    got = sorted(tuple(r) for r in family_registry_workbook_ingest(read_workbooks(spark, folder), "Выгрузка FM")
+    got = sorted(tuple(r) for r in family_registry_workbook_ingest(read_workbooks(spark, folder), "Выгрузка FM", "Sheet1")
                  .collect())
     assert got == [(1, 11, "Дверь", 2, "Разрешено", "Двери", "Однопольная"), (2, 21, "Окно", 1, "Устарело", "Окна", None)]
+
+
+def test_scorecard_from_registry_files(spark):
+    folder = tempfile.mkdtemp(prefix="registries-")
+    for name, entries in (("a.txt", []), ("b.txt", [("g-1", "Марка")])):  # made-up registries
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write("\r\n".join(line for _, line in registry_lines(entries)).encode("utf-16-le"))
+    write_xlsx(os.path.join(folder, "Системные семейства.xlsx"),
+               {"Лист1": [["Типоразмер семейства", "Семейство", "Раздел"], [None, "Базовая стена", "АР"]]}, addresses=False)
+    sources = with_registry_files(golden(spark), folder)
+    numbers = [r["line_no"] for r in sources.shared_parameter_lines.collect()]
+    assert sorted(numbers) == list(range(1, 12))
+    assert {r["section"]: tuple(r)[3:] for r in jobs.scorecard(spark, sources, RUN).collect()} == EXPECTED

@@ -1,18 +1,21 @@
 """Reports without a SQL statement, checked against brute-force versions."""
 
+import tempfile
 from collections import deque
 from datetime import datetime
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from plumbline import jobs
 from plumbline.operators.graph import chain_roots, reachability
 from plumbline.operators.similarity import similar_names
 from plumbline.plans import reports, runs, scores
+from plumbline.plans.audit import Audit
 from plumbline.plans.section_model import held_out_accuracy
 from plumbline.sources.tables import load_sources
+from tests.builders import CAT_BASE, CAT_LEVELS, CAT_WALLS, P_CATEGORY, P_FACADE, P_NS, SourceBuilder, text, workbook
+from tests.test_golden import RUN, golden
 
 
 def _bfs(edges):
@@ -218,9 +221,98 @@ def test_level_grid_groups_by_elevation(spark):
         (1, "АР", 3000, 2, "АР_+3,000; АР_+3.000"), (1, None, None, 1, "")}
 
 
-def test_element_matrix_one_row_per_counted_element(spark, sf001):
-    m = jobs.element_parameter_matrix(spark, sf001)
-    counted = jobs.element_categories(spark, sf001).where(F.col("filtration")).select(
-        "file_id", "element_id").distinct().count()
-    assert m.count() == counted
-    assert m.select("file_id", "element_id").distinct().count() == counted
+def test_element_matrix_of_a_category(spark):
+    b = SourceBuilder()
+    b.project(1, "Дом")
+    b.file(11, 1, "Дом_АР")
+    b.rows["parameter_defs"] += [(100, 11, "Марка", 0, "0"), (101, 11, "МАРКА", 0, "0"), (102, 11, "Element_ID", 0, "0")]
+    first = b.typed(11, 1, "Дверь", instance_values=[
+        lambda e: text(11, e, 100, "б"), lambda e: text(11, e, 100, "а"), lambda e: text(11, e, 101, "в"), lambda e: text(11, e, 102, "г")])
+    second = b.typed(11, 1, "Дверь")
+    m = jobs.element_parameter_matrix(spark, b.sources(spark))
+    assert m.columns == ["project_id", "file_id", "element_id", "category_name", "Element_ID (2)", "МАРКА", "Марка (2)"]
+    assert sorted(tuple(r) for r in m.collect()) == [
+        (1, 11, first, "Стены", "г", "в", "а"), (1, 11, second, "Стены", None, None, None)]
+
+
+def test_fill_rates_of_values_set_on_types_and_elements(spark):
+    b = SourceBuilder()
+    b.project(1, "Дом")
+    b.file(11, 1, "Дом_АР")
+    b.rows["parameter_defs"].append((100, 11, "Марка", 0, "0"))
+    mark = lambda value: [lambda e: text(11, e, 100, value)]
+    b.rows["type_values"] += [text(11, 1, 100, "Д1"), text(11, 1, 100, "")]
+    for values in ((), mark(""), mark("Д2")):  # filled by their type
+        b.typed(11, 1, "Дверь", instance_values=values)
+    b.typed(11, 2, "Окно", instance_values=mark("О1"))
+    b.typed(11, 2, "Окно", instance_values=mark(" "))
+    b.typed(11, 2, "Окно")
+    both = b.typed(11, 2, "Окно")  # a second row of the element names the filled type
+    b.rows["element_instances"].append((11, both, 1, CAT_WALLS, None))
+    sources = b.sources(spark)
+    for job in (jobs.parameter_fill_rates, jobs.approx_parameter_fill_rates):
+        assert [tuple(r) for r in job(spark, sources).collect()] == [(1, "Стены", "Марка", 7, 5, 5 / 7)]
+
+
+def test_level_off_the_storey_grid(spark):
+    b = SourceBuilder()
+    b.project(1, "Дом")
+    b.file(10, 1, "Дом_РФ")
+    b.file(11, 1, "Дом_КЖ")
+    for storey in range(6):
+        b.level(10, f"Этаж {storey}", storey * 3000 / 304.8)
+        b.level(11, f"Плита {storey}", (storey * 3000 - 50) / 304.8)
+    b.level(11, "Площадка", 7400 / 304.8)
+    rows = jobs.level_elevation_outliers(spark, b.sources(spark)).collect()
+    assert len(rows) == 13 and {r["storey_height_mm"] for r in rows} == {3000}
+    assert [r["name"] for r in rows if r["is_outlier"]] == ["Площадка"]
+
+
+def test_every_reason_for_rejection(spark):
+    b = SourceBuilder()
+    for p, name in enumerate(["Дом", "Дом", "А", "Б", "В", "Г", "Д", "Е"], start=1):
+        b.project(p, name)
+        b.file(10 * p, p, None if p == 3 else f"{name}{p}_РФ")
+    b.typed(40, 1, None, type_name="Тип")
+    b.base_point(80, 0, 0, 0, 0)
+    b.untyped(50, CAT_BASE, lambda e: [text(50, e, P_CATEGORY, "Базовая точка проекта"), text(50, e, P_NS, "север")])
+    b.untyped(60, CAT_LEVELS, lambda e: [text(60, e, P_CATEGORY, "Уровень"), text(60, e, P_FACADE, "верх")])
+    b.level(70, "АР_+первый", 0)
+    b.level(80, "АР_+0.000", 0)
+    assert sorted(tuple(r) for r in jobs.rejected_projects(spark, b.sources(spark)).collect()) == [
+        (1, "duplicate_name"), (2, "duplicate_name"), (3, "null_file_name"), (4, "null_family_name"),
+        (5, "bad_coordinate"), (6, "bad_elevation"), (7, "bad_level_token")]
+
+
+def test_dangling_references_by_check(spark):
+    b = SourceBuilder()
+    b.project(1, "Дом")
+    b.file(11, 1, "Дом_АР")
+    good = b.typed(11, 1, "Дверь")
+    b.rows["element_instances"] += [(99, 1, -1, CAT_WALLS, None), (11, 2, 77, CAT_WALLS, None), (11, 3, -1, -5, None),
+                                    (11, 4, -1, CAT_WALLS, 555), (11, 5, 78, -5, None)]
+    b.rows["instance_values"] += [text(11, 999, P_CATEGORY, "x"), text(11, good, 12345, "x"), text(11, good, 12345, "x")]
+    b.rows["type_values"].append(text(11, 88, P_CATEGORY, "x"))
+    folder = tempfile.mkdtemp(prefix="quarantine-")
+    found = {(r["check"], r["project_id"]): r["failing_rows"]
+             for r in jobs.dangling_references(spark, b.sources(spark), folder).collect()}
+    assert found == {("file", None): 1, ("type", 1): 2, ("category", 1): 2, ("family", 1): 1, ("element", 1): 1,
+                     ("parameter", 1): 2, ("type_value", 1): 1}
+
+
+def test_reports_of_the_worked_project(spark):
+    owners = workbook("Распределение по проектам", "Сводная таблица", ["Краткое наименование", "АР", "Координатор"],
+                      [["ПДом1", "Бюро А", "К"]])
+    sources = golden(spark)
+    sources = sources.with_tables(workbook_cells=sources.workbook_cells.union(
+        spark.createDataFrame(owners, sources.workbook_cells.schema)))
+    audit = Audit(sources, RUN)
+    gaps = [tuple(r) for r in reports.family_version_gaps(audit).collect()]
+    assert gaps == [(1, 11, 2, 1, "Окно", 1, None, 1)]
+    moved = {r["file_id"]: tuple(r)[4:9] for r in reports.coordinate_deviations(audit).collect()}
+    assert moved == {11: (0, 0, 0, 0, 0), 12: (pytest.approx(0.01), 0, 0, 0, pytest.approx(0.01)), 13: (0, 0, 0, None, 0)}
+    assert {(r["section"], r["owner"], r["total_errors"]) for r in reports.section_owner_scorecard(audit).collect()} == {
+        ("РФ", None, 2), ("АР", "Бюро А", 8), ("КР", None, 4)}
+    assert {tuple(r)[1:] for r in reports.problem_families_by_project(audit).collect()} == {
+        ("АР", "Окно_2_1", "Обновить версию семейства", 1, 1), ("АР", "Дверь1__", "Семейство задублировано", 1, 1),
+        ("КР", "Дверь_9_9", "Семейство незарегистрированное", 1, 1), ("КР", "Проём_1_1", "Семейство переименованное", 1, 1)}
