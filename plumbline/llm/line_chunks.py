@@ -17,6 +17,7 @@ from plumbline.operators.joins import materialize
 ROLL = 2          # line hashes in the rolling window
 DIVISOR = 3       # one boundary in so many lines on average
 LONG_LINE = 40    # words
+PART_ROWS = 1000  # copies of one chunk that are compared in one place
 
 
 def chunks(text: Column, roll: int = ROLL, divisor: int = DIVISOR, long_line: int = LONG_LINE) -> Column:
@@ -50,20 +51,23 @@ def repeated_chunks(docs: DataFrame, key: str, text: str, long_line: int = LONG_
     """(_key, _text_hash, _gone): per document the positions of the chunks that it must give up.
 
     Hashes are counted first; only chunks whose hash occurs twice are compared, byte by byte, by
-    grouping on the chunk itself. Groups are reduced before the shuffle, so a chunk that a third of
-    all documents contain costs no more than any other.
+    grouping on the chunk itself. Groups are reduced before the shuffle, and the copies of a frequent
+    chunk meet its first place in parts of about PART_ROWS, so no task gets all of them.
     """
     cut = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_text_hash"),
                       F.posexplode(chunks(F.col(text))).alias("_at", "_chunk"))
     words = F.size(F.filter(F.split("_chunk.body", r"\s+"), lambda w: w != ""))
     cut = cut.where((words > 0) & ((F.col("_chunk.n_lines") > 1) | (words >= long_line))).select(
         "_key", "_text_hash", "_at", F.xxhash64("_chunk.body").alias("_hash"), F.col("_chunk.body").alias("_body"))
-    twice = cut.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash")
+    twice = cut.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1")
     again = materialize(cut.join(twice, "_hash"))
     place = F.struct("_key", "_text_hash", "_at")
-    first = again.groupBy("_hash", "_body").agg(F.min(place).alias("_first"))
+    parts = F.ceil(F.col("_n") / PART_ROWS)
+    first = again.groupBy("_hash", "_body").agg(F.min(place).alias("_first"), F.max("_n").alias("_n")).select(
+        "_hash", "_body", "_first", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("_part"))
     return (
-        again.join(first, ["_hash", "_body"])
+        again.withColumn("_part", F.pmod(F.xxhash64("_key", "_text_hash", "_at"), parts))
+        .join(first, ["_hash", "_body", "_part"])
         .where(~place.eqNullSafe(F.col("_first")))
         .groupBy("_key", "_text_hash").agg(F.collect_set("_at").alias("_gone"))
     )

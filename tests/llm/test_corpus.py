@@ -161,6 +161,13 @@ def test_inserted_line_moves_no_later_chunk(docs):
     assert second["removed_lines"] > 30 and second["text"].startswith("something new")
 
 
+def test_frequent_chunk_stays_once(docs, monkeypatch):
+    monkeypatch.setattr(line_chunks, "PART_ROWS", 3)
+    shared = " ".join(words(50, 1))
+    found = line_chunks.remove_repeated_chunks(docs(*[(i, f"{shared}\nown {i}") for i in range(20)])).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {0: f"{shared}\nown 0"} | {i: f"own {i}" for i in range(1, 20)}
+
+
 # ---------------------------------------------------------------- URL rules
 @pytest.mark.parametrize(("url", "host", "path", "rule", "verdict"), [
     ("http://A.Example.ORG/en/15?x", "a.example.org", "/en/15", "example.org/en/1", "block"),
