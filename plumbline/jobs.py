@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.plans import reports, runs, scores
-from plumbline.plans.attempts import has_table
+from plumbline.operators.joins import materialize
+from plumbline.plans.attempts import has_table, write_attempt
 from plumbline.plans.audit import Audit, timestamp_literal
 from plumbline.plans.section_model import file_section_model as _file_section_model
+from plumbline.session import work_dir
 from plumbline.sources import ingest
+from plumbline.sources.registry_files import newest_readable
 from plumbline.streaming import export_counts, scorecard_stream
 
 
@@ -105,6 +108,21 @@ def family_registry_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.family_registry_ingest(load_sources(spark, source_dir).family_registry)
 
 
+def family_registry_workbook(spark: SparkSession, source_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Family versions of the newest readable registry workbook, with whether the registry table has the same row.
+
+    Files that can't be read and registry rows that the workbook lacks are written below `report_dir`.
+    """
+    src = load_sources(spark, source_dir)
+    out = (report_dir or work_dir(spark, "registry_workbook")).rstrip("/")
+    cells, broken = newest_readable(spark.read.parquet(f"{source_dir}/registry_files.parquet"), "family_registry")
+    delivered = ingest.family_registry_workbook_ingest(cells.select(F.lit("").alias("book"), F.lit("").alias("sheet"), "*"), "", "")
+    compared = materialize(ingest.compare_registries(delivered, src.family_registry))
+    write_attempt(broken, f"{out}/unreadable_files")
+    write_attempt(compared.where("not in_delivered").drop("in_delivered", "in_registry"), f"{out}/missing_rows")
+    return compared.where("in_delivered").drop("in_delivered")
+
+
 def project_assignment_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct rows of the project distribution sheet."""
     return ingest.project_assignment_ingest(load_sources(spark, source_dir).workbook_cells)
@@ -214,6 +232,8 @@ scorecard_streaming = scorecard_stream.scorecard_streaming
 weekly_export_counts_streaming = export_counts.weekly_export_counts_streaming
 project_scorecard = runs.project_scorecard
 scorecard_history_merge = runs.scorecard_history_merge
+scorecard_history_backfill = runs.scorecard_history_backfill
+scorecard_from_files = runs.scorecard_from_files
 changed_project_scorecard = runs.changed_project_scorecard
 scorecard_as_of = runs.scorecard_as_of
 source_snapshot = runs.source_snapshot
@@ -277,6 +297,19 @@ def registry_drift(spark: SparkSession, source_dir: str, old_ts: datetime | None
     return reports.registry_drift(snapshots, at(old_ts), at(new_ts))
 
 
+def registry_score_impact(spark: SparkSession, source_dir: str, old_ts: datetime | None = None,
+                          new_ts: datetime | None = None) -> DataFrame:
+    """Change of each section's family score that comes from the registry alone, between two snapshots of it."""
+    snapshots = spark.read.parquet(f"{source_dir}/family_registry_snapshots.parquet")
+    at = lambda ts: None if ts is None else runs.utc_literal(ts)
+    return reports.registry_score_impact(load_sources(spark, source_dir), snapshots, at(old_ts), at(new_ts))
+
+
+def finding_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Findings of re-exported models that are new, fixed or remaining against the previous export."""
+    return reports.finding_changes(audit_of(spark, source_dir))
+
+
 def error_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unbroken runs with errors of each kind per project and section, over the scorecard history."""
     return reports.error_episodes(spark.read.parquet(f"{source_dir}/scorecard_history.parquet"))

@@ -76,6 +76,16 @@ class Audit:
     def run_ts_col(self) -> Column:
         return timestamp_literal(self.run_ts)
 
+    def with_registry(self, family_registry: DataFrame) -> "Audit":
+        """The audit of the same models against another family registry.
+
+        Tables built so far are shared, but for those that depend on the registry.
+        """
+        other = Audit(self.src.with_tables(family_registry=family_registry), self._run_ts, self._instance_usage)
+        dependent = ("src", "family_registry", "_family_statuses", "family_statuses", "_family_score_rows")
+        other.__dict__.update({name: table for name, table in self.__dict__.items() if name not in dependent})
+        return other
+
     def prepare(self, parallelism: int = 4) -> "Audit":
         """Build the shared intermediates now, independent ones as concurrent Spark jobs.
 

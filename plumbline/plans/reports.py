@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from plumbline import rules
-from plumbline.functions.values import render_value
+from plumbline.functions.values import render_value, round2
 from plumbline.operators.copies import suffix_chains
 from plumbline.operators.graph import chain_roots, reachability
 from plumbline.operators.joins import materialize, small_side
@@ -199,6 +199,31 @@ def finding_counts_by_file(audit: Audit) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------- families
+def finding_changes(audit: Audit) -> DataFrame:
+    """Distinct findings of every re-exported model that are new, fixed or remaining since its previous export."""
+    found = [
+        ("level_missing", audit.levels_not_in_master, "name"),
+        ("level_mismatch", audit.level_name_mismatches, "name"),
+        ("duplicate_elevation", audit.duplicate_elevations, "benchmark"),
+        ("link_workset", audit.link_workset_findings.where(F.col("status") == rules.LINK_COUNTED), "type_name"),
+        ("duplicate_parameter", audit.duplicate_parameters.where("fact_verification"), "parameter_name"),
+        ("export_view", audit.export_view_findings.where("type_error <> ''"), "type_error"),
+        ("coordinates", audit.coordinate_findings.where(F.col("presence_of_errors") == rules.ERRORS_PRESENT), None),
+    ]
+    findings = materialize(reduce(DataFrame.unionByName, [
+        rows.select(F.col("file_id").alias("_file"), F.lit(check).alias("check"),
+                    (F.col(subject).cast("string") if subject else F.lit("")).alias("subject")).distinct()
+        for check, rows, subject in found]))
+    versions = _ordered_versions(audit.src.model_files).where(F.col("_prev").isNotNull()).select(
+        "project_id", "file_name", "file_id", F.col("_prev").alias("prev_file_id"))
+    versions = small_side(materialize(versions))
+    sides = [versions.join(findings, F.col(file) == F.col("_file")).withColumn("_new", F.lit(file == "file_id"))
+             for file in ("file_id", "prev_file_id")]
+    keys = [*versions.columns, "check", "subject"]
+    change = F.when(~F.bool_or("_new"), "fixed").when(F.bool_and("_new"), "new").otherwise("remaining")
+    return sides[0].unionByName(sides[1]).groupBy(keys).agg(change.alias("change"))
+
+
 def family_usage_inventory(audit: Audit) -> DataFrame:
     fs = audit.family_statuses
     return fs.groupBy("family_unique_key", "status_family").agg(
@@ -645,15 +670,31 @@ def week_over_week(current: DataFrame, previous: DataFrame) -> DataFrame:
         *[(F.col(c) - F.col(f"_p_{c}")).alias(f"delta_{c}") for c in measures])
 
 
+def registry_at(snapshots: DataFrame, ts: Column | None, newest: bool) -> DataFrame:
+    """The distinct registry rows of the snapshot at `ts`, by default the newest or the oldest one."""
+    end = (F.max if newest else F.min)("snapshot_at")
+    moment = snapshots.agg(end.alias("_end")).select((F.col("_end") if ts is None else ts).alias("_at"))
+    return snapshots.join(F.broadcast(moment), F.col("snapshot_at") == F.col("_at")).drop("snapshot_at", "_at").distinct()
+
+
+def registry_score_impact(src: Sources, snapshots: DataFrame, old_ts: Column | None = None,
+                          new_ts: Column | None = None) -> DataFrame:
+    """Family scores of the same models against two snapshots of the family registry."""
+    registry = lambda ts, newest: materialize(registry_at(snapshots, ts, newest).select(src.family_registry.columns))
+    audit = Audit(src.with_tables(family_registry=registry(old_ts, False)))
+    old = scores.score_families(audit).withColumnRenamed("correct_family", "correct_family_old")
+    new = scores.score_families(audit.with_registry(registry(new_ts, True))).withColumnRenamed("correct_family", "correct_family_new")
+    change = round2(F.col("correct_family_new") - F.col("correct_family_old"))
+    return old.join(new, KEY).select(*KEY, "correct_family_old", "correct_family_new", change.alias("change"))
+
+
 def registry_drift(snapshots: DataFrame, old_ts: Column | None = None, new_ts: Column | None = None) -> DataFrame:
     """Compare two snapshots of the family registry by (family_id, family_version_id).
 
     By default the earliest and the latest. A pair counts as changed if its name or status differs.
     """
-    ends = snapshots.agg(F.min("snapshot_at").alias("old"), F.max("snapshot_at").alias("new"))
-    moment = lambda ts, end: F.col(end) if ts is None else ts
     at = lambda ts, end: (
-        snapshots.join(F.broadcast(ends.select(moment(ts, end).alias("_at"))), F.col("snapshot_at") == F.col("_at"))
+        registry_at(snapshots, ts, end == "new")
         .select("family_id", "family_version_id", F.col("family_name").alias(f"{end}_name"), F.col("status").alias(f"{end}_status"),
                 F.lit(True).alias(f"_{end}")).distinct())
     both = at(old_ts, "old").join(at(new_ts, "new"), ["family_id", "family_version_id"], "full")

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from plumbline import rules
 from plumbline.operators.joins import materialize, small_side
 from plumbline.plans import scores
 from plumbline.plans.audit import Audit, timestamp_literal
 from plumbline.plans.attempts import read_latest, write_attempt
 from plumbline.plans.history import RunHistory, merge_run
-from plumbline.session import apply_audit_conf, work_dir
+from plumbline.session import apply_audit_conf, fresh_dir, work_dir
+from plumbline.sources.registry_files import newest_readable
 from plumbline.sources.schemas import FILE_SCOPED, SCHEMAS, SHARED
 from plumbline.sources.tables import Sources, load_sources
 
@@ -87,7 +89,7 @@ def restrict_files(src: Sources, files: DataFrame) -> Sources:
     return src.with_tables(model_files=src.model_files.join(files.select("file_id").distinct(), "file_id", "left_semi"))
 
 
-def weekly_scorecard(spark: SparkSession, source_dir: str, run_ts: datetime | None = None,
+def weekly_scorecard(spark: SparkSession, source_dir: str | Sources, run_ts: datetime | None = None,
                      output_dir: str | None = None, history_path: str | None = None,
                      parallelism: int = 8) -> DataFrame:
     """The weekly audit: write every finding table of the run, merge the scorecard into history.
@@ -175,7 +177,7 @@ def latest_files(model_files: DataFrame, as_of: datetime | None = None) -> DataF
     return latest.unionByName(files.where(F.col("file_name").isNull()))
 
 
-def scorecard_as_of(spark: SparkSession, source_dir: str, as_of: datetime | None = None) -> DataFrame:
+def scorecard_as_of(spark: SparkSession, source_dir: str | Sources, as_of: datetime | None = None) -> DataFrame:
     """The scorecard at a past moment: models exported by then, latest export of each name.
 
     Without `as_of`, one week before the newest export.
@@ -186,6 +188,53 @@ def scorecard_as_of(spark: SparkSession, source_dir: str, as_of: datetime | None
     return scores.scorecard(audit)
 
 
+def missed_weeks(history: DataFrame) -> list[datetime]:
+    """Mondays of the weeks without a run between the first and the last run; one number per week is collected."""
+    first_monday = datetime(1970, 1, 5)
+    week = F.floor(F.datediff(F.col("datetime").cast("date"), F.lit(first_monday.date())) / 7)
+    held = {r["week"] for r in history.where("datetime is not null").select(week.alias("week")).distinct().collect()}
+    return [first_monday + timedelta(weeks=w) for w in range(min(held, default=0), max(held, default=0)) if w not in held]
+
+
+def scorecard_history_backfill(spark: SparkSession, source_dir: str | Sources, history: DataFrame | None = None,
+                               history_path: str | None = None, parallelism: int = 4) -> DataFrame:
+    """The scorecard history with the weeks filled in which no audit ran; rows that it holds stay as they are.
+
+    A missed week gets the scorecard as of its Monday. `history` is by default the table of that name
+    beside the sources; it is taken over to `history_path`, or to a new folder. With `history_path`
+    alone, the history there is completed in place.
+    """
+    src = sources_of(spark, source_dir)
+    table = RunHistory(spark, history_path or fresh_dir(spark, "backfilled_history"), SCORECARD_SCHEMA)
+    if history is None and history_path is None:
+        history = spark.read.parquet(f"{source_dir}/scorecard_history.parquet")
+    if history is not None:
+        table.take_over(history)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(lambda monday: table.load(scorecard_as_of(spark, src, monday), monday), missed_weeks(table.read())))
+    return table.read()
+
+
+def scorecard_from_files(spark: SparkSession, source_dir: str, run_ts: datetime | None = None, output_dir: str | None = None,
+                         history_path: str | None = None) -> DataFrame:
+    """The weekly audit with the registries as delivered in the table `registry_files`.
+
+    Takes the newest readable shared-parameter text and system-family workbook, everything else from the
+    tables. Files that can't be read are listed under `unreadable_files` in the output folder.
+    """
+    src = sources_of(spark, source_dir)
+    out = (output_dir or work_dir(spark, "weekly_from_files")).rstrip("/")
+    files = spark.read.parquet(f"{source_dir}/registry_files.parquet")
+    lines, broken_texts = newest_readable(files, "shared_parameters")
+    cells, broken_books = newest_readable(files, "system_families")
+    write_attempt(broken_texts.unionByName(broken_books), f"{out}/unreadable_files")
+    book, sheet = rules.SYSTEM_FAMILY_BOOK
+    delivered = src.with_tables(
+        shared_parameter_lines=materialize(lines.select(F.col("row_no").cast("long").alias("line_no"), F.col("value").alias("line"))),
+        workbook_cells=materialize(cells.select(F.lit(book).alias("book"), F.lit(sheet).alias("sheet"), "*")))
+    return weekly_scorecard(spark, delivered, run_ts, out, history_table(spark, source_dir, history_path).path)
+
+
 def _grouped_by_project(df: DataFrame) -> DataFrame:
     """Rows of a project together, in one task per SNAPSHOT_FILE_ROWS rows, so each writes one file."""
     sizes = df.groupBy(F.col("project_id").alias("_project")).agg(

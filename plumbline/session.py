@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +70,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder below the shared checkpoint folder."""
     return work_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import the package from the folder that the driver took it from.
+
+    On a cluster whose machines lack that folder, ship the package with `--py-files`.
+    """
+    root = str(Path(__file__).resolve().parents[1])
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([root, *filter(None, paths)])

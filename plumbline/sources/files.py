@@ -53,8 +53,8 @@ def _column_number(letters: str) -> int:
     return n
 
 
-def workbook_cells_of(book: str, data: bytes) -> list[tuple]:
-    """Cells of one .xlsx workbook as (book, sheet, row_no, col_name, value) rows.
+def workbook_cells_of(book: str, data: bytes, tabs: int | None = None) -> list[tuple]:
+    """Cells of one .xlsx workbook, or its first `tabs` tabs, as (book, sheet, row_no, col_name, value) rows.
 
     Row 1 of each sheet is the header; every later row gives one cell per header column, with
     null for an empty cell. Rows and cells without an address follow the one before.
@@ -69,7 +69,7 @@ def workbook_cells_of(book: str, data: bytes) -> list[tuple]:
     targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", _NS)}
     workbook = ElementTree.fromstring(z.read("xl/workbook.xml"))
     out = []
-    for sheet in workbook.find("m:sheets", _NS).findall("m:sheet", _NS):
+    for sheet in workbook.find("m:sheets", _NS).findall("m:sheet", _NS)[:tabs]:
         target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
         path = target if target.startswith("xl/") else f"xl/{target}"
         grid: dict[int, dict[int, str | None]] = {}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline import rules
@@ -78,14 +78,25 @@ def family_registry_workbook_ingest(cells: DataFrame, book: str, sheet: str) ->
     """Distinct family versions from a registry export workbook.
 
     The result has the family registry's columns and types, so it can stand in for, or be
-    compared with, the registry read from the database.
+    compared with, the registry read from the database. Blank cells are null, as are ids and numbers
+    that aren't whole; rows of nulls are left out.
     """
     rows = cells.where((F.col("book") == book) & (F.col("sheet") == sheet)).groupBy("row_no").agg(
-        *[F.max(F.when(F.col("col_name") == header, F.col("value"))).alias(out)
+        *[F.max(F.when((F.col("col_name") == header) & (F.col("value") != ""), F.col("value"))).alias(out)
           for header, out in rules.FAMILY_REGISTRY_BOOK_COLUMNS])
-    typed = rows.select(
-        F.trim("family_id").try_cast("long").alias("family_id"),
-        F.trim("family_version_id").try_cast("long").alias("family_version_id"),
-        "family_name", F.trim("version_num").try_cast("int").alias("version_num"), "status",
-        "functional_type", "functional_subtype")
-    return typed.distinct()
+
+    def whole(column: str, kind: str) -> Column:
+        number = F.trim(column).try_cast("decimal(38,18)")
+        return F.when(number == F.floor(number), number).try_cast(kind).alias(column)
+
+    typed = rows.select(whole("family_id", "long"), whole("family_version_id", "long"), "family_name",
+                        whole("version_num", "int"), "status", "functional_type", "functional_subtype")
+    return typed.distinct().dropna("all")
+
+
+def compare_registries(delivered: DataFrame, registry: DataFrame) -> DataFrame:
+    """Distinct rows of either table with `in_delivered` and `in_registry`; nulls are equal."""
+    columns = registry.columns
+    both = delivered.select(*columns, F.lit(True).alias("_delivered")).unionByName(
+        registry.select(*columns, F.lit(False).alias("_delivered")))
+    return both.groupBy(columns).agg(F.bool_or("_delivered").alias("in_delivered"), F.bool_or(~F.col("_delivered")).alias("in_registry"))
