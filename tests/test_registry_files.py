@@ -11,6 +11,7 @@ from plumbline.plans import reports, runs, scores
 from plumbline.plans.audit import Audit
 from plumbline.sources.ingest import compare_registries, family_registry_workbook_ingest
 from plumbline.sources.registry_files import newest_readable
+from tests.conftest import data_dir
 from tests.test_files import write_xlsx
 from tests.test_golden import RUN, golden
 
@@ -81,9 +82,10 @@ def test_registry_score_impact(spark):
     assert all(r["change"] == round(now[k] - before[k], 2) for k, r in got.items())
 
 
-def test_finding_changes_match_the_findings_of_both_exports(spark, sf001):
-    got = {tuple(r)[2:] for r in jobs.finding_changes(spark, sf001).collect()}
-    audit = jobs.audit_of(spark, sf001)
+def test_finding_changes_match_the_findings_of_both_exports(spark):
+    folder = data_dir("sf0.001")  # holds re-exported models
+    got = {tuple(r)[2:] for r in jobs.finding_changes(spark, folder).collect()}
+    audit = jobs.audit_of(spark, folder)
     found = {}
     for check, rows, subject in [
         ("level_missing", audit.levels_not_in_master, "name"), ("level_mismatch", audit.level_name_mismatches, "name"),
@@ -101,4 +103,4 @@ def test_finding_changes_match_the_findings_of_both_exports(spark, sf001):
         new, old = found.get(v["file_id"], set()), found.get(v["prev_file_id"], set())
         expected |= {(v["file_id"], v["prev_file_id"], *f, "remaining" if f in new & old else "new" if f in new else "fixed")
                      for f in new | old}
-    assert got == expected
+    assert got == expected and got
