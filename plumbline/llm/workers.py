@@ -1,26 +1,13 @@
-"""What Python workers need to run this package's functions."""
+"""Tables for functions that run in Python workers."""
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 
-ROOT = str(Path(__file__).resolve().parents[2])
-
-
-def share_package(spark: SparkSession) -> None:
-    """Let workers import the package from the folder the driver took it from.
-
-    On a cluster whose machines lack that folder, ship the package with `--py-files`.
-    """
-    environment = spark.sparkContext.environment
-    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
-    if ROOT not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, paths)])
+from plumbline.session import share_package
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder, read so that workers can import this package."""
     share_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
