@@ -2,8 +2,14 @@
 
 Lines are cut into chunks where a rolling hash over the last line hashes says so, which depends on
 the text nearby only: an inserted line moves no later boundary. Lines of `long_line` words or more
-are chunks of their own. Of every chunk with two or more lines, or with one long line, that occurs
-again anywhere, the first occurrence stays (lowest key, then lowest position) and the others go.
+are chunks of their own. Chunks with two or more lines, or with one long line, are compared first, so
+long copies take few comparisons. A repeated run can be shorter than a chunk, and begin or end
+inside one; so every two neighbouring lines that lie in no repeated chunk are compared too. Of all that
+occurs again anywhere, the first occurrence stays (lowest key, then lowest position) and the others go.
+So every run of two or more lines goes that stands together in an earlier document, and a full copy loses all
+its lines, while a short line that is repeated alone stays.
+
+A line counts with the blank lines after it, and white space at its end makes no difference.
 """
 
 from __future__ import annotations
@@ -11,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.quality import let
-from plumbline.operators.joins import materialize
+from plumbline.llm.quality import SPACE, let
+from plumbline.operators.joins import materialize, small_side
 
 ROLL = 2          # line hashes in the rolling window
 DIVISOR = 3       # one boundary in so many lines on average
@@ -20,13 +26,24 @@ LONG_LINE = 40    # words
 PART_ROWS = 1000  # copies of one chunk that are compared in one place
 
 
+def _lines(text: Column) -> Column:
+    """Lines with the blank lines after them; they join by newline to the text again."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)")
+
+
+def _n_words(line: Column) -> Column:
+    return F.size(F.filter(F.split(line, r"\s+"), lambda w: w != ""))
+
+
 def chunks(text: Column, roll: int = ROLL, divisor: int = DIVISOR, long_line: int = LONG_LINE) -> Column:
-    """The text as an array of (n_lines, body) chunks that join by newline to the text again."""
+    """The text as an array of (n_lines, body, first) chunks that join by newline to the text again.
+
+    `first` is the place of the chunk's first line, blank lines not counted.
+    """
 
     def cut(lines: Column) -> Column:
         rows = F.transform(lines, lambda x: F.struct(
-            F.xxhash64(x).alias("hash"),
-            (F.size(F.filter(F.split(x, " "), lambda w: w != "")) >= long_line).alias("long")))
+            F.xxhash64(F.rtrim(x, F.lit(SPACE))).alias("hash"), (_n_words(x) >= long_line).alias("long")))
 
         def ends(r: Column) -> Column:
             def closes(i: Column) -> Column:
@@ -38,57 +55,87 @@ def chunks(text: Column, roll: int = ROLL, divisor: int = DIVISOR, long_line: in
         def bodies(e: Column) -> Column:
             def body(last: Column, k: Column) -> Column:
                 first = F.when(k == 0, 0).otherwise(F.get(e, k - 1) + 1)
-                return F.struct((last - first + 1).alias("n_lines"),
-                                F.array_join(F.slice(lines, first + 1, last - first + 1), "\n").alias("body"))
+                joined = F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+                return let(joined, lambda b: F.struct(
+                    F.size(F.split(b, "\n")).alias("n_lines"), b.alias("body"), first.alias("first")))
             return F.transform(e, body)
 
         return let(let(rows, ends), bodies)
 
-    return let(F.split(F.coalesce(text, F.lit("")), "\n"), cut)
+    return let(_lines(F.coalesce(text, F.lit(""))), cut)
+
+
+def _compared(rows: DataFrame) -> DataFrame:
+    """`rows` with `_again`: whether an earlier row has the same digest. Rows with a null digest have no equals.
+
+    The copies of a frequent digest meet its first place in parts of about PART_ROWS, so no task gets all of them.
+    """
+    place = F.struct("_key", "_text_hash", "_first")
+    parts = F.ceil(F.col("_n") / PART_ROWS).cast("int")
+    twice = materialize(rows.where("_digest is not null").groupBy("_digest").agg(
+        F.min(place).alias("_place"), F.count("*").alias("_n")).where("_n > 1"))
+    frequent = small_side(materialize(twice.where(F.col("_n") > PART_ROWS).select("_digest", parts.alias("_parts"))))
+    first = twice.select("_digest", "_place", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
+    spread = F.pmod(F.xxhash64("_key", "_text_hash", "_first"), F.coalesce("_parts", F.lit(1))).cast("int")
+    return rows.join(frequent, "_digest", "left").withColumn("_part", spread).join(first, ["_digest", "_part"], "left").select(
+        *rows.columns, (F.col("_place").isNotNull() & ~place.eqNullSafe(F.col("_place"))).alias("_again"))
+
+
+def _digest(lines: Column) -> Column:
+    """128 bits over the lines, so that different lines don't meet in practice."""
+    return F.struct(F.xxhash64(F.transform(lines, lambda x: x["a"])).alias("a"),
+                    F.xxhash64(F.transform(lines, lambda x: x["b"])).alias("b"))
 
 
-def repeated_chunks(docs: DataFrame, key: str, text: str, long_line: int = LONG_LINE) -> DataFrame:
-    """(_key, _text_hash, _gone): per document the positions of the chunks that it must give up.
+def repeated_lines(docs: DataFrame, key: str, text: str, long_line: int = LONG_LINE) -> DataFrame:
+    """(_key, _text_hash, _gone): per document the places of the lines that it must give up.
 
-    Hashes are counted first; only chunks whose hash occurs twice are compared, byte by byte, by
-    grouping on the chunk itself. Groups are reduced before the shuffle, and the copies of a frequent
-    chunk meet its first place in parts of about PART_ROWS, so no task gets all of them.
+    The text is read once; from then on lines are compared by their digests.
     """
-    cut = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_text_hash"),
-                      F.posexplode(chunks(F.col(text))).alias("_at", "_chunk"))
-    words = F.size(F.filter(F.split("_chunk.body", r"\s+"), lambda w: w != ""))
-    cut = cut.where((words > 0) & ((F.col("_chunk.n_lines") > 1) | (words >= long_line))).select(
-        "_key", "_text_hash", "_at", F.xxhash64("_chunk.body").alias("_hash"), F.col("_chunk.body").alias("_body"))
-    twice = cut.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1")
-    again = materialize(cut.join(twice, "_hash"))
-    place = F.struct("_key", "_text_hash", "_at")
-    parts = F.ceil(F.col("_n") / PART_ROWS)
-    first = again.groupBy("_hash", "_body").agg(F.min(place).alias("_first"), F.max("_n").alias("_n")).select(
-        "_hash", "_body", "_first", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("_part"))
-    return (
-        again.withColumn("_part", F.pmod(F.xxhash64("_key", "_text_hash", "_at"), parts))
-        .join(first, ["_hash", "_body", "_part"])
-        .where(~place.eqNullSafe(F.col("_first")))
-        .groupBy("_key", "_text_hash").agg(F.collect_set("_at").alias("_gone"))
-    )
+    def digests(body: Column) -> Column:
+        return F.transform(_lines(body), lambda x: let(F.rtrim(x, F.lit(SPACE)), lambda line: F.struct(
+            F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"), _n_words(line).alias("words"))))
+
+    parts = F.transform(chunks(F.col(text)), lambda c: F.struct(c["first"].alias("_first"), digests(c["body"]).alias("_lines")))
+    # Each chunk also carries the line after it, for the pair across the boundary.
+    linked = let(parts, lambda p: F.transform(p, lambda c, k: F.struct(
+        c["_first"].alias("_first"), c["_lines"].alias("_lines"), F.get(F.get(p, k + 1)["_lines"], F.lit(0)).alias("_next"))))
+    cut = materialize(docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_text_hash"), F.inline(linked)))
+
+    filled = F.filter("_lines", lambda x: x["words"] > 0)
+    whole = (F.size(filled) > 1) | F.exists("_lines", lambda x: x["words"] >= long_line)
+    found = materialize(_compared(cut.withColumn("_digest", F.when(whole, _digest(F.col("_lines"))))).drop("_digest"))
+
+    size = F.size("_lines")
+    row = F.when(F.col("_next").isNull(), F.col("_lines")).otherwise(F.array_append("_lines", F.col("_next")))
+    # In a repeated chunk only the pair across its end is left to compare.
+    start = F.when(F.col("_again"), size - 1).otherwise(0)
+    pairs = let(row, lambda r: F.filter(
+        F.transform(r, lambda x, i: F.struct((F.col("_first") + i).alias("_first"), F.slice(r, i + 1, 2).alias("_pair"), i.alias("i"))),
+        lambda p: (p["i"] >= start) & (F.size(p["_pair"]) == 2) & F.forall(p["_pair"], lambda x: x["words"] > 0)))
+    pairs = found.select("_key", "_text_hash", F.inline(pairs)).select(
+        "_key", "_text_hash", "_first", _digest(F.col("_pair")).alias("_digest"))
+    gone = found.where("_again").select("_key", "_text_hash", F.sequence("_first", F.col("_first") + size - 1).alias("_gone")).union(
+        _compared(pairs).where("_again").select("_key", "_text_hash", F.array("_first", F.col("_first") + 1)))
+    return gone.groupBy("_key", "_text_hash").agg(F.array_distinct(F.flatten(F.collect_list("_gone"))).alias("_gone"))
 
 
 def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with `text` less its repeated chunks, and `removed_lines` (long).
+    """`docs` with `text` less its repeated runs of lines, and `removed_lines` (long).
 
     Null text stays null, and text without repeats stays as it is; a document made of repeats only
     gets empty text. Rows equal in key and text count as one document. All other columns stay.
     """
-    gone = repeated_chunks(docs, key, text).withColumnsRenamed({"_key": "_k", "_text_hash": "_t"})
+    gone = repeated_lines(docs, key, text).withColumnsRenamed({"_key": "_k", "_text_hash": "_t"}).hint("merge")
     joined = docs.withColumn("_text_hash", F.xxhash64(text)).join(
         gone, F.col("_text_hash").eqNullSafe(F.col("_t")) & F.col(key).eqNullSafe(F.col("_k")), "left")
 
-    def rest(parts: Column) -> Column:
-        stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_gone"))
+    def rest(lines: Column) -> Column:
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
         return F.struct(
-            F.array_join(F.transform(stay, lambda i: F.get(parts, i)["body"]), "\n").alias("text"),
-            F.aggregate(F.col("_gone"), F.lit(0), lambda n, i: n + F.get(parts, i)["n_lines"]).alias("n"))
+            F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n").alias("text"),
+            F.aggregate(F.col("_gone"), F.lit(0), lambda n, i: n + F.size(F.split(F.get(lines, i), "\n"))).alias("n"))
 
-    cleaned = joined.withColumn("_rest", F.when(F.col("_gone").isNotNull(), let(chunks(F.col(text)), rest)))
+    cleaned = joined.withColumn("_rest", F.when(F.col("_gone").isNotNull(), let(_lines(F.col(text)), rest)))
     kept = [F.coalesce("_rest.text", F.col(text)).alias(text) if c == text else F.col(c) for c in docs.columns]
     return cleaned.select(*kept, F.coalesce("_rest.n", F.lit(0)).cast("long").alias("removed_lines"))

@@ -168,6 +168,25 @@ def test_frequent_chunk_stays_once(docs, monkeypatch):
     assert {r["doc_id"]: r["text"] for r in found} == {0: f"{shared}\nown 0"} | {i: f"own {i}" for i in range(1, 20)}
 
 
+@pytest.mark.parametrize("n", [2, 3, 4, 6])
+def test_short_lines_repeated_together_go(docs, n):
+    rows, own = [], {}
+    for group in range(12):
+        passage = [" ".join(words(7, f"{n} {group} {i}")) for i in range(n)]
+        for i in (2 * group, 2 * group + 1):
+            own[i] = [" ".join(words(9, f"own {i} {k}")) for k in range(4)]
+            rows.append((i, "\n".join([*own[i][:2], *passage, *own[i][2:]])))
+    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_chunks.remove_repeated_chunks(docs(*rows)).collect()}
+    assert found == {i: ("\n".join(own[i]), n) if i % 2 else (text, 0) for i, text in rows}
+
+
+def test_copies_go_whole_and_single_short_lines_stay(docs):
+    text = "\n\n".join(" ".join(words(n, n)) for n in (5, 6, 50, 7, 8, 9))
+    rows = [(1, text), (2, text), (3, text.replace("\n\n", " \n")), (4, f"new\n\n{' '.join(words(6, 6))}\n\nother")]
+    found = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs(*rows)).collect()}
+    assert found == {1: text, 2: "", 3: "", 4: rows[3][1]}
+
+
 # ---------------------------------------------------------------- URL rules
 @pytest.mark.parametrize(("url", "host", "path", "rule", "verdict"), [
     ("http://A.Example.ORG/en/15?x", "a.example.org", "/en/15", "example.org/en/1", "block"),
