@@ -324,3 +324,11 @@ def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = {r["doc_id"]: r["decoded"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert found == {1: rows[0][1], 2: rows[1][1], None: rows[6][1]}
+
+
+def test_copies_of_documents_with_many_lines_leave_no_scraps(spark, docs, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    texts = ["\n".join(" ".join(words(n, f"{k} {n}")) for n in (5, 6, 50, 7, 8, 9)) for k in range(8)]
+    rows = [(3 * k + i, text) for k, text in enumerate(texts) for i in range(3)]
+    left = corpus_pipeline.drop_repeated_lines(spark, docs(*rows), str(tmp_path)).collect()
+    assert {r["doc_id"]: r["text"] for r in left} == {3 * k: text for k, text in enumerate(texts)}
