@@ -1,8 +1,8 @@
 """From raw documents to subword pieces: a training corpus in five stages.
 
 Each stage takes the documents that the one before it kept. `run` writes every stage's result as
-Parquet in the shared folder and reads it again, so a lost executor repeats one stage at most. Rows that
-share a doc_id count as one document.
+Parquet in the shared folder and reads it again, so a lost executor repeats one stage at most. Every row
+is judged by its own text, also where rows share a doc_id or have none; rows equal in both count as one document.
 """
 
 from __future__ import annotations
@@ -18,15 +18,25 @@ from plumbline.operators.joins import materialize, small_side
 from plumbline.session import share_package
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """`docs` with `_row`, which tells rows apart that share a doc_id or have none; those with the smallest id come first."""
+    return docs.withColumn("_row", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash")))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """`docs` less those whose doc_id is in `dropped`, a null doc_id included."""
-    gone = small_side(materialize(dropped.select(F.col("doc_id").alias("_gone")).distinct()))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    """`docs` less the rows whose `_row` is in `dropped`."""
+    gone = small_side(materialize(dropped.select(
+        F.col("_row.id").alias("_id"), F.col("_row.text_hash").alias("_hash")).distinct()))
+    same = F.col("_row.id").eqNullSafe(F.col("_id")) & (F.col("_row.text_hash") == F.col("_hash"))
+    return docs.join(gone, same, "left_anti").drop("_row")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, quality.judge(docs, table(spark, folder, "labels")).where("not kept"))
+    rows = _by_row(docs)
+    labels = rows.select("doc_id", "_row").join(table(spark, folder, "labels"), "doc_id").select("_row", "quality")
+    return _without(rows, quality.judge(rows, labels, key="_row").where("not kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,12 +50,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each class of near-duplicates the document with the smallest doc_id."""
     share_package(spark)
-    return _without(docs, jaccard.similar_texts(docs).where("class_id <> doc_id"))
+    rows = _by_row(docs)
+    return _without(rows, jaccard.similar_texts(rows, key="_row").where("class_id <> _row"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without benchmark items."""
-    return _without(docs, decontamination.contaminated(docs, table(spark, folder, "benchmark")))
+    rows = _by_row(docs)
+    return _without(rows, decontamination.contaminated(rows, table(spark, folder, "benchmark"), key="_row"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

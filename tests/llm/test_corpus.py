@@ -332,3 +332,16 @@ def test_copies_of_documents_with_many_lines_leave_no_scraps(spark, docs, tmp_pa
     rows = [(3 * k + i, text) for k, text in enumerate(texts) for i in range(3)]
     left = corpus_pipeline.drop_repeated_lines(spark, docs(*rows), str(tmp_path)).collect()
     assert {r["doc_id"]: r["text"] for r in left} == {3 * k: text for k, text in enumerate(texts)}
+
+
+def test_a_rejected_row_takes_no_other_text_along(spark, docs, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    item = " ".join(words(25, 1))
+    good = [" ".join(words(40, i)) for i in range(10, 15)]
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = docs((None, good[0]), (None, good[1]), (None, "too short"), (None, f"{good[2]} {item}"),
+                (4, good[3]), (4, "short too"), (5, good[4]), (None, good[4] + " end"))
+    for stage in (corpus_pipeline.keep_good_documents, corpus_pipeline.keep_one_of_similar, corpus_pipeline.drop_benchmark_leaks):
+        rows = stage(spark, rows, str(tmp_path))
+    assert sorted(r["text"] for r in rows.collect()) == sorted([good[0], good[1], good[3], good[4]])
