@@ -125,6 +125,18 @@ def test_article_text(spark):
     assert rows[2]["text"] == rows[3]["text"] == ""
 
 
+@pytest.mark.parametrize(("html", "article", "free"), [
+    ('<div class="layout has-sidebar"><article>a b</article></div>', "a b", ""),
+    ('<div class="layout has-sidebar"><p>a b</p></div>', None, "a b"),
+    ('<div class="sidebar"><main>a <div class="comments"><article>c</article></div>b</main></div>', "a b", ""),
+    ('<body><form id="all"><div>x</div><article>a b</article></form></body>', "a b", "x"),
+    ('<body><form id="all"><p>a b</p><form>c</form></form></body>', None, "a b"),
+    ('<nav><article>c</article></nav><p>a b</p>', None, "a b")])
+def test_wrappers_hide_no_main_text(html, article, free):
+    text, found, may_stay = html_text.page_parts(html)
+    assert (text, " ".join(w for w, f in zip(found, may_stay) if f)) == (article, free)
+
+
 def test_strings_shared_by_pages_of_a_host_go(spark):
     frame = "<div>welcome to our little site about all sorts of things</div><p>{}</p><div>call us on any day of the week please</div>"
     rows = [(i, f"http://H.example/{i}", frame.format(" ".join(words(12, i)))) for i in range(5)]
