@@ -139,18 +139,19 @@ def common_ngrams(sets: list[np.ndarray]) -> np.ndarray:
     return common.reshape(n, n)
 
 
-def compare(ids: list[int], sides: list[int], copies: list[int], sets: list[np.ndarray], threshold: float) -> Iterator[tuple]:
+def compare(ids: list[int], sides: list[int], copies: list[int], sets: list[np.ndarray], threshold: float,
+            across: bool) -> Iterator[tuple]:
     """(variant, another of its class or itself, texts linked to it) within a pair of blocks.
 
-    `sides` tells the blocks apart: with two of them only pairs across count, since each block is
-    compared with itself elsewhere.
+    `sides` tells the blocks apart. Between two blocks (`across`) only pairs across count, since each block
+    is compared with itself elsewhere; one of the two can be empty.
     """
     sizes = np.array([len(s) for s in sets], "f4")
     common = common_ngrams(sets)
     linked = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-3
     np.fill_diagonal(linked, False)
-    side = np.array(sides)
-    if side.min() != side.max():
+    if across:
+        side = np.array(sides)
         linked &= side[:, None] != side[None, :]
     n_links = linked @ np.array(copies, "i8")
     root = np.arange(len(ids))
@@ -172,10 +173,10 @@ def _verified(members: DataFrame, threshold: float, n: int) -> DataFrame:
 
     def task(batches):
         found = []
-        for _, block in groupby(rows(batches), key=lambda r: r[:3]):
+        for (_, low, high), block in groupby(rows(batches), key=lambda r: r[:3]):
             *_, ids, sides, copies, texts = zip(*block, strict=True)
             sets = [s for part in groups(list(texts)) for s in ngram_sets(list(texts[part]), n)]
-            found += compare(ids, sides, copies, sets, threshold)
+            found += compare(ids, sides, copies, sets, threshold, low != high)
             if len(found) >= 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b", "n_links"])
                 found = []

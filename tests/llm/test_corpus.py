@@ -54,6 +54,11 @@ def test_similar_texts_equal_brute_force(docs):
         assert got == {i: (reach(i), len(near[i])) for i in sets}
 
 
+def test_links_count_once_beside_an_empty_block(docs):
+    rows = [(2 * g + k, " ".join([*words(60, g), f"end{k}"])) for g in range(12) for k in range(2)]
+    assert {r["n_links"] for r in jaccard.similar_texts(docs(*rows), block_texts=1).collect()} == {1}
+
+
 def test_similar_texts_of_odd_rows(docs):
     rows = sorted((r["doc_id"] or 0, r["class_id"], r["n_links"]) for r in jaccard.similar_texts(docs(*ODD)).collect())
     assert rows == [(0, None, 0), (1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 1), (5, 4, 1), (7, 7, 1), (7, 7, 1)]
