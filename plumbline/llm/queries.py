@@ -8,9 +8,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plumbline.llm import (decontamination, html_text, jaccard, licenses, line_chunks, pieces, quality, token_files,
-                           url_rules, warc)
+from plumbline.llm import (centroids, decontamination, html_text, jaccard, licenses, line_chunks, pieces, preference, quality,
+                           token_files, url_rules, warc)
 from plumbline.llm.workers import table
 
 
@@ -64,3 +65,16 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Subword pieces of every document and the text they decode to."""
     return pieces.encode_and_decode(
         table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with a digest of its centroid."""
+    found = centroids.cluster_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a fifth of the ids is held out, so their labels can tell how good the scores are."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scores = preference.score(table(spark, folder, "documents"), table(spark, folder, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= preference.CUTOFF).cast("int").alias("predicted"))
