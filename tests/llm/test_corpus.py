@@ -13,7 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
-from plumbline.llm import (components, decontamination, html_text, jaccard, licenses, line_chunks, pieces, quality, token_files,
+from plumbline.llm import (components, decontamination, jaccard, licenses, line_chunks, pieces, quality, token_files,
                            url_rules, warc)
 
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "word"), (5, "word"), (None, "no key at all"), (7, "x" * 5000), (7, "x" * 5000)]
@@ -120,37 +120,6 @@ def test_archives_give_back_every_payload(spark, tmp_path):
     assert len(ends) == len(htmls)
 
 
-# ---------------------------------------------------------------- page text
-def test_article_text(spark):
-    html = """<header>Top</header><article class="post"><h1>A &amp; B</h1><p>one <b>t</b>wo<br>three<script>x="</p>"</script>
-        <div class="comments">no</div><aside>no</aside><form>no</form><ul><li>a<li>b</ul></article><footer>no</footer"""
-    pages = spark.createDataFrame([(1, "http://h/1", html), (2, None, None), (3, "http://h/3", "")], "page_id long, url string, html string")
-    rows = {r["page_id"]: r for r in html_text.main_text(pages).collect()}
-    assert rows[1]["text"] == "A & B one two three a b" and rows[1]["n_chars"] == 23
-    assert rows[2]["text"] == rows[3]["text"] == ""
-
-
-@pytest.mark.parametrize(("html", "article", "free"), [
-    ('<div class="layout has-sidebar"><article>a b</article></div>', "a b", ""),
-    ('<div class="layout has-sidebar"><p>a b</p></div>', None, "a b"),
-    ('<div class="sidebar"><main>a <div class="comments"><article>c</article></div>b</main></div>', "a b", ""),
-    ('<body><form id="all"><div>x</div><article>a b</article></form></body>', "a b", "x"),
-    ('<body><form id="all"><p>a b</p><form>c</form></form></body>', None, "a b"),
-    ('<nav><article>c</article></nav><p>a b</p>', None, "a b")])
-def test_wrappers_hide_no_main_text(html, article, free):
-    text, found, may_stay = html_text.page_parts(html)
-    assert (text, " ".join(w for w, f in zip(found, may_stay) if f)) == (article, free)
-
-
-def test_strings_shared_by_pages_of_a_host_go(spark):
-    frame = "<div>welcome to our little site about all sorts of things</div><p>{}</p><div>call us on any day of the week please</div>"
-    rows = [(i, f"http://H.example/{i}", frame.format(" ".join(words(12, i)))) for i in range(5)]
-    rows.append((9, "http://other/", frame.format("alone")))
-    found = {r["page_id"]: r["text"] for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert all(found[i] == " ".join(words(12, i)) for i in range(5))
-    assert found[9].startswith("welcome") and "alone" in found[9]
-
-
 # ---------------------------------------------------------------- line chunks
 def test_chunks_join_to_the_text_again(docs):
     rnd = random.Random(4)
