@@ -88,14 +88,15 @@ def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """Key and score (0 to 1, higher for better texts) of every row of `docs`.
 
     `labels` has the key and the label (1 better, 0 worse; null: not used; of several for a key the smallest). The
-    weights are learned from `most_labels` labelled rows at most, drawn by a hash of the key; all rows are scored. At the
+    weights are learned from `most_labels` labelled rows at most, drawn by hash; all rows are scored. At the
     quantile the score is `cutoff`. Null and empty texts are scored like any other. Without labels of both kinds
     every score is 0.5. Rows that share a key are scored one by one; further columns are ignored.
     """
     described = materialize(text_features(docs, key, text))
     marks = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.min(label).alias("_label"))
-    drawn = described.join(marks, "_key").select("features", "_label", F.xxhash64("_key").alias("_draw")).orderBy(
-        "_draw", "features").limit(most_labels).select("features", "_label")
+    one_in = max(1, -(-marks.count() // most_labels))
+    drawn = described.join(marks, "_key").where(F.pmod(F.xxhash64("_key", "features"), F.lit(one_in)) == 0).select(
+        "features", "_label").limit(most_labels)
     model = strength([tuple(r) for r in drawn.collect()])
     return described.select(F.col("_key").alias(key), _score(model, cutoff).alias("score"))
 
