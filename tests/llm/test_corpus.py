@@ -158,7 +158,7 @@ def test_frequent_chunk_stays_once(docs, monkeypatch):
 def test_short_lines_repeated_together_go(docs, n):
     rows, own = [], {}
     for group in range(12):
-        passage = [" ".join(words(7, f"{n} {group} {i}")) for i in range(n)]
+        passage = [" ".join(words(44 // n, f"{n} {group} {i}")) for i in range(n)]
         for i in (2 * group, 2 * group + 1):
             own[i] = [" ".join(words(9, f"own {i} {k}")) for k in range(4)]
             rows.append((i, "\n".join([*own[i][:2], *passage, *own[i][2:]])))
@@ -173,6 +173,53 @@ def test_copies_go_whole_and_single_short_lines_stay(docs):
     assert found == {1: text, 2: "", 3: "", 4: rows[3][1]}
 
 
+def plain_removal(rows, least):
+    """{doc_id: text} without the runs of lines, `least` words long, that stand together in an earlier document."""
+    left, texts = {}, {i: text.split("\n") for i, text in sorted(rows)}
+    for i, own in texts.items():
+        gone = set()
+        for other in (lines for j, lines in texts.items() if j < i):
+            for shift in range(-len(own), len(other)):
+                run = []
+                for at in range(len(own) + 1):
+                    if at < len(own) and 0 <= at + shift < len(other) and own[at] == other[at + shift]:
+                        run.append(at)
+                    else:
+                        gone |= set(run) if sum(len(own[k].split()) for k in run) >= least else set()
+                        run = []
+        left[i] = "\n".join(line for at, line in enumerate(own) if at not in gone)
+    return left
+
+
+def test_removed_lines_equal_brute_force(docs):
+    rnd = random.Random(9)
+    passages = [[" ".join(words(rnd.choice([1, 4, 9, 15, 45]), f"{p} {k}")) for k in range(rnd.randrange(1, 9))] for p in range(12)]
+    rows = []
+    for i in range(40):
+        lines = []
+        for part in range(rnd.randrange(1, 6)):
+            lines += rnd.choice(passages) if rnd.random() < 0.6 else [" ".join(words(9, f"own {i} {part} {k}")) for k in range(3)]
+        rows.append((i, "\n".join(lines)))
+    found = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_chunks(docs(*rows)).collect()}
+    assert found == plain_removal(rows, line_chunks.LEAST_WORDS)
+
+
+def test_code_greetings_and_refrains_stay(docs):
+    refrain = "\n".join(" ".join(words(15, k)) for k in range(4))
+    rows = [(1, "def first(x):\n    if x is None:\n        return 0\n    x += 1\n    return x\n\nKind regards,\nBob"),
+            (2, "def second(x):\n    if x is None:\n        return 0\n    x += 1\n    return x * 2\n\nKind regards,\nBob"),
+            (3, f"{refrain}\nverse one\n{refrain}\nverse two\n{refrain}")]
+    once = line_chunks.remove_repeated_chunks(docs(*rows))
+    again = line_chunks.remove_repeated_chunks(once.withColumnRenamed("variant", "_rest")).collect()
+    assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in again} == {i: (text, 0) for i, text in rows}
+
+
+def test_very_long_texts_lose_what_they_share(docs):
+    shared = "\n".join(" ".join(words(8, k)) for k in range(20_000))
+    found = line_chunks.remove_repeated_chunks(docs((1, shared), (2, f"new\n{shared}\nend"), (3, "same\n" * 50_000), (4, "x" * 2_000_000)))
+    assert {r["doc_id"]: len(r["text"]) for r in found.collect()} == {1: len(shared), 2: len("new\nend"), 3: 250_000, 4: 2_000_000}
+
+
 # ---------------------------------------------------------------- URL rules
 @pytest.mark.parametrize(("url", "host", "path", "rule", "verdict"), [
     ("http://A.Example.ORG/en/15?x", "a.example.org", "/en/15", "example.org/en/1", "block"),
