@@ -1,66 +1,100 @@
 """Benchmark passages in training text, edited copies included.
 
-Test items are short and few; they are taken in blocks of bounded size that every task can hold. Of
-each item the word n-grams that are rarest among all documents are its seeds. Where seeds of an item
-occur in a document, the words around them are aligned with the item by Smith-Waterman, which allows
+The word n-grams of all test items form a table. A bitmap of bounded size lets the documents drop nearly all of their
+n-grams before they are joined with it. Of each item the n-grams that are rarest among the documents are its seeds. Where
+seeds of an item occur in a document, the words around them are aligned with the item by Smith-Waterman, which allows
 for changed, missing and added words. The score is the share of the best possible one.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable
-from functools import reduce
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumbline.llm.words import WordTable, groups
+from plumbline.operators.joins import materialize, small_side
+
 NGRAM = 3
 SEEDS = 24           # rarest n-grams of each item
 MIN_SEEDS = 2        # seeds of an item that must meet near one place
 MIN_SCORE = 0.5
-BLOCK_WORDS = 2_000_000  # words of test items held by a task at a time
+MOST_BITS = 2**27    # of the bitmap: 16 MB
+PAGE_BITS = 2**15    # of the parts in which Spark builds bitmaps
 GAP, MISMATCH = 0.5, 0.5
 WORDS = re.compile(r"\w+").findall
 
+_words = WordTable(lambda words: [xxhash.xxh64_digest(w) for w in words])
+
+
+def word_codes(texts: Iterable[str | None]) -> list[np.ndarray]:
+    """The words of each text, in lower case, as 64-bit hashes."""
+    return [np.frombuffer(coded, "i8") for coded in _words.texts(WORDS((t or "").lower()) for t in texts)]
+
 
-class Items:
-    """A block of test items with their words as numbers; 0 is any other word."""
-
-    def __init__(self, items: list[tuple[object, list[str]]]):
-        self.names = [name for name, _ in items]
-        vocabulary = sorted({w for _, words in items for w in words})
-        self.number = {w: i + 1 for i, w in enumerate(vocabulary)}
-        self.base = len(vocabulary) + 1
-        self.words = [np.array([self.number[w] for w in words], "i8") for _, words in items]
-        grams = [self.grams(w) for w in self.words]
-        self.known = np.unique(np.concatenate(grams)) if grams else np.zeros(0, "i8")
-        self.of_item = grams
-
-    def grams(self, words: np.ndarray) -> np.ndarray:
-        """The n-gram at each place as one number; short texts have none. Wraps for huge vocabularies."""
-        n = max(0, len(words) - NGRAM + 1)
-        return reduce(lambda code, k: code * self.base + words[k:n + k], range(NGRAM), np.zeros(n, "i8"))
-
-    def read(self, text: str | None) -> np.ndarray:
-        words = WORDS((text or "").lower())
-        return np.fromiter(map(self.number.get, words, repeat(0)), "i8", len(words))
-
-    def places(self, words: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of a text whose n-gram is in the sorted `among`, and its index there."""
-        inside = words > 0
-        n = max(0, len(words) - NGRAM + 1)
-        at = np.flatnonzero(reduce(np.logical_and, (inside[k:n + k] for k in range(NGRAM))))
-        if not len(at) or not len(among):
-            return at[:0], at[:0]
-        codes = reduce(lambda code, k: code * self.base + words[at + k], range(NGRAM), np.zeros(len(at), "i8"))
-        index = np.minimum(np.searchsorted(among, codes), len(among) - 1)
-        hit = among[index] == codes
-        return at[hit], index[hit]
+def ngram_codes(words: np.ndarray, n: int) -> np.ndarray:
+    """The hash of the `n` words from each place on."""
+    codes = np.full(max(0, len(words) - n + 1), n, "i8")
+    for k in range(n):
+        codes = (codes ^ codes >> 29) * 0x1E3779B97F4A7C15 + words[k:k + len(codes)]
+    return codes ^ codes >> 32
+
+
+def item_ngrams(items: DataFrame) -> DataFrame:
+    """(_no, gram, place, size, n_grams) of every item with words; items of fewer than NGRAM words are one n-gram."""
+    def task(batches):
+        for batch in batches:
+            for no, words in zip(batch.column(0).to_pylist(), word_codes(batch.column(1).to_pylist()), strict=True):
+                if len(words):
+                    size = min(NGRAM, len(words))
+                    codes = ngram_codes(words, size)
+                    yield pa.RecordBatch.from_pydict({
+                        "_no": np.full(len(codes), no), "gram": codes, "place": np.arange(len(codes)),
+                        "size": np.full(len(codes), size, "i4"), "n_grams": np.full(len(codes), len(codes))})
+
+    return items.select("_no", "_item_text").mapInArrow(task, "_no long, gram long, place long, size int, n_grams long")
+
+
+def ngram_bitmap(grams: DataFrame) -> np.ndarray:
+    """A bitmap with the bit of every n-gram set; about 32 bits for each, up to MOST_BITS."""
+    bits = min(MOST_BITS, max(PAGE_BITS, 1 << (32 * grams.count()).bit_length()))
+    bit = F.pmod("gram", F.lit(bits))
+    pages = grams.groupBy(F.floor(bit / PAGE_BITS).alias("page")).agg(
+        F.bitmap_construct_agg((bit % PAGE_BITS)).alias("bits")).collect()
+    bitmap = np.zeros(bits // 8, "u1")
+    for page in pages:
+        part = np.frombuffer(bytes(page["bits"]), "u1")
+        bitmap[page["page"] * PAGE_BITS // 8:][:len(part)] = part
+    return bitmap
+
+
+def shared_ngrams(docs: DataFrame, sizes: list[int], bitmap) -> DataFrame:
+    """(_key, _hash, gram, at): the documents' n-grams whose bit is set, with their places."""
+    def task(batches):
+        for batch in batches:
+            texts = [t or "" for t in batch.column("_text").to_pylist()]
+            for part in groups(texts):
+                words = word_codes(texts[part])
+                ends = np.cumsum([len(w) for w in words])
+                joined = np.concatenate(words)
+                for size in sizes:
+                    codes = ngram_codes(joined, size)
+                    bit = codes & (len(bitmap.value) * 8 - 1)
+                    at = np.flatnonzero(bitmap.value[bit >> 3] >> (bit & 7).astype("u1") & 1)
+                    row = np.searchsorted(ends, at, side="right")
+                    inside = at + size <= ends[row]
+                    at, row = at[inside], row[inside]
+                    place = pa.array(row + part.start)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("_key").take(place), batch.column("_hash").take(place), pa.array(codes[at]),
+                         pa.array(at - np.concatenate([[0], ends])[row])], ["_key", "_hash", "gram", "at"])
+
+    return docs.mapInArrow(task, f"_key {docs.schema['_key'].dataType.simpleString()}, _hash long, gram long, at long")
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -79,95 +113,66 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str, block_words: int) -> Iterable[Items]:
-    """Blocks of items as the driver streams over the benchmark; items under NGRAM words can't match."""
-    block, size = [], 0
-    rows = benchmark.select(F.col(item).alias("name"), F.col(text).alias("text")).where("text is not null").distinct()
-    for row in rows.toLocalIterator():
-        words = WORDS(row["text"].lower())
-        if len(words) < NGRAM:
-            continue
-        block.append((row["name"], words))
-        size += len(words)
-        if size >= block_words:
-            yield Items(block)
-            block, size = [], 0
-    if block:
-        yield Items(block)
-
-
-def _document_counts(docs: DataFrame, items: Items) -> np.ndarray:
-    """For every n-gram of the block, the number of documents with it."""
-    def task(batches):
-        counts = np.zeros(len(items.known), "i8")
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts[np.unique(items.places(items.read(text), items.known)[1])] += 1
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"gram": seen, "n": counts[seen]})
-
-    total = np.zeros(len(items.known), "i8")
-    for row in docs.select("_text").mapInArrow(task, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect():
-        total[row["gram"]] = row["n"]
-    return total
-
-
-def _matches(docs: DataFrame, items: Items, counts: np.ndarray, min_score: float, schema: str) -> DataFrame:
-    holders: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for i, grams in enumerate(items.of_item):
-        index = np.searchsorted(items.known, grams)
-        for place in np.argsort(counts[index], kind="stable")[:SEEDS].tolist():
-            holders[int(index[place])].append((i, place))
-    seeds = np.array(sorted(holders), "i8")
-    codes, holding = items.known[seeds], [holders[s] for s in seeds.tolist()]
-
-    def found(text: str | None):
-        words = items.read(text)
-        starts = defaultdict(list)
-        for at, seed in zip(*(x.tolist() for x in items.places(words, codes)), strict=True):
-            for i, place in holding[seed]:
-                starts[i].append(at - place)
-        for i, own in starts.items():
-            own.sort()
-            item = items.words[i]
-            slack, best, first = len(item) // 2, (0.0, 0), 0
-            while first < len(own):  # each group of seeds that agree on where the item starts
-                last = first
-                while last + 1 < len(own) and own[last + 1] - own[first] <= slack:
-                    last += 1
-                if last - first + 1 >= min(MIN_SEEDS, len(item) - NGRAM + 1):
-                    low = max(0, own[first] - slack)
-                    score, end = align(item, words[low:own[last] + len(item) + slack])
-                    best = max(best, (score / len(item), low + end))
-                first = last + 1
-            if best[0] >= min_score:
-                yield i, *best
-
+def best_match(item: np.ndarray, words: np.ndarray, starts: list[int]) -> tuple[float, int]:
+    """Score and end of the item's best copy, where seeds agree on about one of the `starts` of the item."""
+    starts = sorted(starts)
+    slack, best, first = len(item) // 2, (0.0, 0), 0
+    while first < len(starts):
+        last = first
+        while last + 1 < len(starts) and starts[last + 1] - starts[first] <= slack:
+            last += 1
+        if last - first + 1 >= min(MIN_SEEDS, max(1, len(item) - NGRAM + 1)):
+            low = max(0, starts[first] - slack)
+            score, end = align(item, words[low:starts[last] + len(item) + slack])
+            best = max(best, (score / len(item), low + end))
+        first = last + 1
+    return best
+
+
+def _aligned(candidates: DataFrame, min_score: float, schema: str) -> DataFrame:
+    """Rows (_key, _item, score, last_word) of the candidates (_key, _text, items) that are copies."""
     def task(batches):
         for batch in batches:
-            rows = [(k, items.names[i], score, end) for k, text in enumerate(batch.column(1).to_pylist())
-                    for i, score, end in found(text)]
-            if rows:
-                place, names, scores, ends = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(place)), pa.array(names), pa.array(scores), pa.array(ends, pa.int64())],
-                    ["_key", "_item", "score", "last_word"])
+            for row, (text, items) in enumerate(zip(batch.column("_text"), batch.column("items").to_pylist(), strict=True)):
+                words, *codes = word_codes([text.as_py(), *(i["text"] for i in items)])
+                found = [(i["item"], *best_match(item, words, i["starts"])) for i, item in zip(items, codes, strict=True)]
+                found = [f for f in found if f[1] >= min_score]
+                if found:
+                    names, scores, ends = zip(*found)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("_key").take(pa.array([row] * len(found))), pa.array(names), pa.array(scores), pa.array(ends, pa.int64())],
+                        ["_key", "_item", "score", "last_word"])
 
-    return docs.mapInArrow(task, schema)
+    return candidates.mapInArrow(task, schema)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
-                 item_text: str = "text", min_score: float = MIN_SCORE, block_words: int = BLOCK_WORDS) -> DataFrame:
+                 item_text: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
     """(key, item, score, last_word) for every document that holds a test item or an edited copy.
 
     `score` is the alignment score by the item's length in words (1: word for word); `last_word` is the
-    word count up to the copy's end. Null texts match nothing, nor do items of under three words; an
-    empty benchmark gives no rows. Repeated documents are each reported, repeated items once.
+    word count up to the copy's end. Items of one or two words are found word for word only. Null texts and texts
+    without words match nothing; an empty benchmark gives no rows. Repeated documents are each reported, repeated items once.
     """
     kinds = docs.schema[key].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()
     schema = "_key {}, _item {}, score double, last_word long".format(*kinds)
-    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    parts = [_matches(texts, items, _document_counts(texts, items), min_score, schema)
-             for items in _blocks(benchmark, item, item_text, block_words)]
-    found = reduce(DataFrame.union, parts) if parts else docs.sparkSession.createDataFrame([], schema)
-    return found.withColumnsRenamed({"_key": key, "_item": item})
+    items = materialize(benchmark.select(F.col(item).alias("_item"), F.col(item_text).alias("_item_text")).where(
+        "_item_text is not null").distinct().withColumn("_no", F.monotonically_increasing_id()))
+    grams = materialize(item_ngrams(items))
+    texts = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_hash"), F.col(text).alias("_text"))
+    sizes = [r["size"] for r in grams.select("size").distinct().collect()]
+    bitmap = docs.sparkSession.sparkContext.broadcast(ngram_bitmap(grams.select("gram").distinct()))
+    hits = materialize(shared_ngrams(texts, sizes, bitmap))
+
+    counts = hits.groupBy("gram").agg(F.count("*").alias("n"))
+    rarest = Window.partitionBy("_no").orderBy("n", "place")
+    seeds = materialize(grams.join(counts, "gram").withColumn("_rank", F.row_number().over(rarest)).where(F.col("_rank") <= SEEDS).select(
+        "gram", "_no", "place", "n_grams"))
+    met = hits.join(small_side(seeds), "gram").groupBy("_key", "_hash", "_no").agg(
+        F.collect_set(F.struct("at", "place")).alias("seeds"), F.first("n_grams").alias("n_grams"))
+    near = met.where(F.size("seeds") >= F.least(F.lit(MIN_SEEDS), F.col("n_grams"))).join(small_side(items), "_no")
+    of_doc = materialize(near.groupBy(F.col("_key").alias("_k"), F.col("_hash").alias("_h")).agg(F.collect_list(F.struct(
+        F.col("_item").alias("item"), F.col("_item_text").alias("text"),
+        F.transform("seeds", lambda s: s["at"] - s["place"]).alias("starts"))).alias("items")))
+    candidates = texts.join(small_side(of_doc), F.col("_key").eqNullSafe(F.col("_k")) & (F.col("_hash") == F.col("_h")))
+    return _aligned(candidates.select("_key", "_text", "items"), min_score, schema).withColumnsRenamed({"_key": key, "_item": item})

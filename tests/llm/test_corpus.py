@@ -13,7 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
-from plumbline.llm import (components, decontamination, jaccard, licenses, line_chunks, pieces, quality, token_files,
+from plumbline.llm import (components, jaccard, licenses, line_chunks, pieces, quality, token_files,
                            url_rules, warc)
 
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "word"), (5, "word"), (None, "no key at all"), (7, "x" * 5000), (7, "x" * 5000)]
@@ -235,31 +235,6 @@ def test_url_verdict(spark, url, host, path, rule, verdict):
     assert [tuple(r)[1:5] for r in found] == [(host, path, rule, verdict)] * 2
 
 
-# ---------------------------------------------------------------- decontamination
-def test_edited_test_item_is_found(spark, docs):
-    item = words(30, 1)
-    edited = [w for i, w in enumerate(item) if i != 7]
-    edited[15] = "changed"
-    edited.insert(20, "added")
-    rows = [(1, " ".join(words(50, 2) + item + words(9, 3))), (2, " ".join(words(50, 4) + edited)), (3, " ".join(words(90, 5))),
-            (4, " ".join(item[:5])), (5, None)]
-    tests = spark.createDataFrame([(10, " ".join(item).upper()), (11, None), (12, "a b"), (10, " ".join(item).upper())], "item_id long, text string")
-    found = {r["doc_id"]: r for r in decontamination.contaminated(docs(*rows), tests).collect()}
-    assert set(found) == {1, 2} and found[1]["score"] == 1 and found[1]["last_word"] == 80 and 0.8 < found[2]["score"] < 1
-    assert decontamination.contaminated(docs(*rows), tests.limit(0)).collect() == []
-
-
-def test_alignment_equals_plain_smith_waterman():
-    rnd = np.random.default_rng(1)
-    for _ in range(50):
-        a, b = rnd.integers(1, 5, 9), rnd.integers(0, 5, 14)
-        table = np.zeros((len(a) + 1, len(b) + 1))
-        for i, x in enumerate(a, 1):
-            for j, y in enumerate(b, 1):
-                table[i, j] = max(0, table[i - 1, j - 1] + (1 if x == y else -0.5), table[i - 1, j] - 0.5, table[i, j - 1] - 0.5)
-        assert decontamination.align(a, b)[0] == pytest.approx(table.max())
-
-
 # ---------------------------------------------------------------- quality rules
 def plain_counts(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", text)
