@@ -2,19 +2,19 @@
 
 Each rule is a regular expression with the literal tokens that every URL it fits must contain. The
 rule is filed under the one of them that is rarest among the judged URLs; a URL looks up its own
-tokens and runs only the rules it finds there.
+tokens and runs only the rules it finds there. Rules come as a table of any size.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.operators.joins import small_side
+from plumbline.operators.joins import materialize, small_side
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,7 @@ class Rule:
     pattern: str
     tokens: tuple[str, ...]
     rank: int
+    by_prefix: bool = True
 
 
 def prefix_rule(verdict: str, rule: str) -> Rule:
@@ -43,7 +44,7 @@ def prefix_rule(verdict: str, rule: str) -> Rule:
 def word_rule(verdict: str, words: str) -> Rule:
     """Rule for hosts that contain the hyphenated `words` as whole words; ranks below prefix rules."""
     return Rule(words, verdict, rf"^[^/]*(?<![a-z0-9]){_quoted(words)}(?![a-z0-9])",
-                tuple(re.findall("[a-z0-9]+", words)), len(words))
+                tuple(re.findall("[a-z0-9]+", words)), len(words), False)
 
 
 def _quoted(text: str) -> str:
@@ -73,45 +74,51 @@ def path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?s:.*?)://[^/?#]*([^?#]*)", 1)
 
 
-def judge(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
-    """Distinct (`host`, `path`) addresses that a rule fits, with the deciding `rule` and `verdict`.
+def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
+    """A table of rules (rule, verdict, pattern, tokens, rank, by_prefix), to be kept and extended like any other."""
+    return spark.createDataFrame([(r.name, r.verdict, r.pattern, list(r.tokens), r.rank, r.by_prefix) for r in rules],
+                                 "rule string, verdict string, pattern string, tokens array<string>, rank int, by_prefix boolean")
+
+
+def judge(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
+    """Distinct (`host`, `path`) addresses that a rule fits, with the deciding `rule`, its `verdict` and `by_prefix`.
 
     Ties of rank go to the smaller rule name. Addresses that no rule fits are not returned. Repeated
-    addresses are judged once; an empty table gives no rows.
+    addresses are judged once, as are repeated rules; an empty table gives no rows. Rules without tokens are run on
+    every address.
     """
-    spark = pages.sparkSession
-    table = spark.createDataFrame(
-        [(r.name, r.verdict, r.pattern, list(r.tokens) or [""], r.rank) for r in rules],
-        "rule string, verdict string, pattern string, tokens array<string>, rank int")
+    table = materialize(rules.dropDuplicates(["rule", "pattern"]).withColumn("_no", F.monotonically_increasing_id()).withColumn(
+        "tokens", F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit("")))))
     addresses = pages.select(host(F.col(url)).alias("host"), path(F.col(url)).alias("path")).distinct()
     target = F.concat("host", "path")
     tokens = F.array_distinct(F.concat(F.array(F.lit("")), F.regexp_extract_all(F.lower(target), F.lit("([a-z0-9]+)"), 1)))
-    literals = table.select(F.explode("tokens").alias("token"), "rule")
+    literals = table.select(F.explode("tokens").alias("token"), "_no")
     used = literals.select("token").distinct()
     looked_up = addresses.select("host", "path", F.explode(tokens).alias("token"))
     counts = looked_up.join(small_side(used), "token").groupBy("token").count()
     filed = (
         literals.join(counts, "token", "left")
-        .groupBy("rule").agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "token"))["token"].alias("token"))
-        .join(table.drop("tokens"), "rule")
+        .groupBy("_no").agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "token"))["token"].alias("token"))
+        .join(table.drop("tokens"), "_no")
     )
-    fits = looked_up.join(F.broadcast(filed), "token").where(F.regexp_like(target, F.col("pattern")))
-    best = F.min(F.struct((-F.col("rank")).alias("rank"), "rule", "verdict")).alias("best")
-    return fits.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.verdict")
+    fits = looked_up.join(small_side(materialize(filed)), "token").where(F.regexp_like(target, F.col("pattern")))
+    best = F.min(F.struct((-F.col("rank")).alias("rank"), "rule", "verdict", "by_prefix")).alias("best")
+    return fits.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.verdict", "best.by_prefix")
 
 
-def judge_pages(pages: DataFrame, key: str = "page_id", url: str = "url") -> DataFrame:
+def judge_pages(pages: DataFrame, rules: DataFrame | None = None, key: str = "page_id", url: str = "url") -> DataFrame:
     """Key, host, path, rule and verdict (allow or block) of every page.
 
-    The prefix rules come first, named in `rule`; hosts that only a spam rule fits are blocked with
-    rule null and the rule's words in `pattern_rule`; everything else is allowed. A null url or one
-    without `://` has empty host and path and is allowed.
+    `rules` is a table as `rule_table` makes it, by default with the prefix and spam rules of this module. A page that a
+    prefix rule decides has its name in `rule`; one that another rule decides has null there and that rule's name in
+    `pattern_rule`; all others are allowed. A null url or one without `://` has empty host and path.
     """
-    named = [r.name for r in PREFIX_RULES]
-    verdicts = judge(pages, [*PREFIX_RULES, *SPAM_RULES], url).select(
-        F.col("host").alias("_h"), F.col("path").alias("_p"), F.col("rule").alias("_r"), F.col("verdict").alias("_v"))
+    if rules is None:
+        rules = rule_table(pages.sparkSession, [*PREFIX_RULES, *SPAM_RULES])
+    verdicts = judge(pages, rules, url).select(
+        F.col("host").alias("_h"), F.col("path").alias("_p"), F.col("rule").alias("_r"), F.col("verdict").alias("_v"), "by_prefix")
     own = pages.select(F.col(key), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"))
     return own.join(verdicts, (F.col("host") == F.col("_h")) & (F.col("path") == F.col("_p")), "left").select(
-        key, "host", "path", F.when(F.col("_r").isin(named), F.col("_r")).alias("rule"),
+        key, "host", "path", F.when(F.col("by_prefix"), F.col("_r")).alias("rule"),
         F.coalesce("_v", F.lit("allow")).alias("verdict"),
-        F.when(~F.col("_r").isin(named), F.col("_r")).alias("pattern_rule"))
+        F.when(~F.col("by_prefix"), F.col("_r")).alias("pattern_rule"))

@@ -235,6 +235,25 @@ def test_url_verdict(spark, url, host, path, rule, verdict):
     assert [tuple(r)[1:5] for r in found] == [(host, path, rule, verdict)] * 2
 
 
+def test_a_hundred_thousand_rules_equal_brute_force(spark):
+    rnd, names = random.Random(15), [f"s{i}.example" for i in range(400)]
+    rules = {f"{rnd.choice(names)}/{rnd.choice('abc')}/{rnd.randrange(10_000)}": rnd.choice(["allow", "block"]) for _ in range(100_000)}
+    rules |= {f"{name}/": "block" for name in names[:100]} | {"example/b/": "allow"}
+    urls = [f"http://{rnd.choice(['', 'www.'])}{rnd.choice(names)}/{rnd.choice('abc')}/{rnd.randrange(10_000)}x" for _ in range(3000)]
+    urls += [None, "", "http://", "x" * 100_000]
+    table = url_rules.rule_table(spark, (url_rules.prefix_rule(v, r) for r, v in rules.items()))
+    pages = spark.createDataFrame([(i, u, "other") for i, u in enumerate(urls)], "page_id long, url string, rule string")
+    found = url_rules.judge_pages(pages, table.union(table.limit(9))).collect()
+    assert len(found) == len(urls)
+    for r in found:
+        host, path = r["host"].split("."), r["path"]
+        fits = [f"{'.'.join(host[k:])}{path[:n]}" for k in range(len(host)) for n in range(1, len(path) + 1)]
+        best = max((f for f in fits if f in rules), key=len, default=None)
+        assert (r["rule"], r["verdict"]) == (best, rules.get(best, "allow")), r
+    assert url_rules.judge_pages(pages.limit(0)).collect() == []
+    assert {r["verdict"] for r in url_rules.judge_pages(pages, table.limit(0)).collect()} == {"allow"}
+
+
 # ---------------------------------------------------------------- quality rules
 def plain_counts(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", text)
