@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.plans import reports, runs, scores
+from plumbline.plans import changes, reports, runs, scores, trends
 from plumbline.operators.joins import materialize
 from plumbline.plans.attempts import has_table, write_attempt
 from plumbline.plans.audit import Audit, timestamp_literal
@@ -483,3 +483,45 @@ def file_section_model(spark: SparkSession, source_dir: str, seed: int = 7) -> D
 def element_parameter_matrix(spark: SparkSession, source_dir: str, category_name: str | None = None) -> DataFrame:
     """One row per counted element of a category (default: the largest), one column per parameter name."""
     return reports.element_parameter_matrix(audit_of(spark, source_dir), category_name)
+
+
+def element_parameter_matrices(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a table per category with a column per parameter name, for review tools; the list of these tables.
+
+    They are written under `output_dir` (default: a new folder below the shared checkpoint folder).
+    """
+    from plumbline.session import fresh_dir
+
+    return reports.element_parameter_matrices(audit_of(spark, source_dir), output_dir or fresh_dir(spark, "element_parameters"))
+
+
+# ---------------------------------------------------------------- changes and trends
+def model_content_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elements that each re-export of a model added, removed or changed, for reviewers to look at."""
+    return changes.model_content_diff(audit_of(spark, source_dir))
+
+
+def numeric_value_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Numeric parameters whose values moved as a whole between two exports, as wrong units and bulk edits do."""
+    return changes.numeric_value_drift(load_sources(spark, source_dir))
+
+
+def family_status_at_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Family statuses by the registry of the day on which each model was exported."""
+    snapshots = spark.read.parquet(f"{source_dir}/family_registry_snapshots.parquet")
+    return changes.family_status_at_export(audit_of(spark, source_dir), snapshots)
+
+
+def link_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links that close circles between models, by circle."""
+    return reports.link_cycles(audit_of(spark, source_dir))
+
+
+def expected_parameters(spark: SparkSession, source_dir: str, min_share: float = 0.9) -> DataFrame:
+    """Elements that lack a parameter which nearly all elements of their category have filled."""
+    return reports.expected_parameters(audit_of(spark, source_dir), min_share)
+
+
+def score_shift_points(spark: SparkSession, source_dir: str, min_runs: int = 3) -> DataFrame:
+    """Runs after which the errors of a project's section settled at another level."""
+    return trends.score_shift_points(spark.read.parquet(f"{source_dir}/scorecard_history.parquet"), min_runs)

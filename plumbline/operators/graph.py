@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.operators.joins import materialize
+
 
 def reachability(edges: DataFrame, scope: Sequence[str] = (), src: str = "src", dst: str = "dst",
                  max_steps: int | None = None) -> DataFrame:
@@ -76,3 +78,56 @@ def chain_roots(nodes: DataFrame, node: str = "id", parent: str = "parent_id") -
         F.when(~F.col("_cycle"), F.col("_cur")).alias("root"),
         F.when(~F.col("_cycle"), F.col("depth")).cast("int").alias("depth"),
     )
+
+
+def cyclic_groups(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) of every node on a circle; nodes that reach each other share the smallest one as component.
+
+    First nodes that nothing leads to or that lead nowhere are peeled off, which ends the search where there are no
+    circles. Then every node learns the smallest node that reaches it. Those that lead back to this node form its
+    group; they are taken out and the rest is searched again.
+    """
+    left = materialize(edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
+    found = left.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
+    while True:
+        left = _peeled(left)
+        if left.isEmpty():
+            return found
+        label = _least_source(left)
+        inside = materialize(left.join(label.withColumnsRenamed({"node": "a", "least": "_la"}), "a").join(
+            label.withColumnsRenamed({"node": "b", "least": "_lb"}), "b").where("_la = _lb").select("a", "b", F.col("_la").alias("component")))
+        group = materialize(inside.where("b = component").select(F.col("a").alias("node"), "component").distinct())
+        front = group
+        while not front.isEmpty():
+            front = materialize(inside.join(front.select(F.col("node").alias("b")), "b").select(F.col("a").alias("node"), "component").distinct().join(
+                group.select("node"), "node", "left_anti"))
+            group = materialize(group.union(front))
+        found = found.union(group)
+        for end in ("a", "b"):
+            left = left.join(group.select(F.col("node").alias(end)), end, "left_anti")
+        left = materialize(left.select("a", "b"))
+
+
+def _peeled(edges: DataFrame) -> DataFrame:
+    """The edges between nodes that have edges in and out, until no other is left."""
+    n = edges.count()
+    while n:
+        edges = materialize(edges.join(edges.select(F.col("b").alias("a")).distinct(), "a", "left_semi").join(
+            edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi").select("a", "b"))
+        before, n = n, edges.count()
+        if n == before:
+            break
+    return edges
+
+
+def _least_source(edges: DataFrame) -> DataFrame:
+    """(node, least): the smallest node that reaches it, itself included."""
+    label = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("least", F.col("node"))
+    while True:
+        come = edges.join(label.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(F.min("least").alias("_new"))
+        label = materialize(label.join(come, "node", "left").select(
+            "node", F.least("least", "_new").alias("least"), (F.col("_new") < F.col("least")).alias("_moved")))
+        moved = not label.where("_moved").isEmpty()
+        label = label.select("node", "least")
+        if not moved:
+            return label

@@ -548,24 +548,35 @@ class Audit:
     @cached_property
     def _family_statuses(self) -> DataFrame:
         """family_statuses rows with the element's filtration and section."""
-        reg = self.family_registry
-        exact = small_side(reg.select(F.col("family_name").alias("_rn"), F.col("family_id").alias("_rf"),
+        return self.family_status_rows(self.family_registry)
+
+    def family_status_rows(self, reg: DataFrame, registry_of: DataFrame | None = None) -> DataFrame:
+        """Family statuses by the distinct registry rows `reg`, with the element's filtration and section.
+
+        With `registry_of` (file_id, registry_at), each file is judged by the rows of `reg` that have its registry_at.
+        """
+        at = [] if registry_of is None else ["registry_at"]
+        exact = small_side(reg.select(*[F.col(c).alias("_ra") for c in at], F.col("family_name").alias("_rn"), F.col("family_id").alias("_rf"),
                                       F.col("family_version_id").alias("_rv"), F.col("status").alias("_exact")))
         st = F.col("status")
-        by_name = small_side(reg.where(F.col("family_name").isNotNull()).groupBy("family_name").agg(
+        by_name = small_side(reg.where(F.col("family_name").isNotNull()).groupBy(*at, "family_name").agg(
             F.bool_or(st.isNull() | (st != rules.REGISTRY_EDITING)).alias("_name_active"),
             F.bool_or(st == rules.REGISTRY_EDITING).alias("_name_editing")))
         by_ids = small_side(reg.where(F.col("family_name").isNotNull())
-                            .select("family_id", "family_version_id").distinct().withColumn("_ids_known", F.lit(True)))
+                            .select(*at, "family_id", "family_version_id").distinct().withColumn("_ids_known", F.lit(True)))
         system = small_side(self.system_families.where(F.col("family_name").isNotNull())
                             .select("family_name").distinct().withColumn("_system", F.lit(True)))
         in_place = self.audit_values.where(F.col("parameter_id") == rules.IN_PLACE_PARAMETER_ID).select(
             "file_id", "element_id", F.col("value").alias("_p5"))
         e = self._elements.join(self._file_keys.select("file_id", "section"), "file_id")
-        e = e.join(exact, F.col("family_name").eqNullSafe(F.col("_rn")) & (F.col("family_id") == F.col("_rf"))
-                   & (F.col("family_version_id") == F.col("_rv")), "left")
+        same = F.col("family_name").eqNullSafe(F.col("_rn")) & (F.col("family_id") == F.col("_rf")) & (
+            F.col("family_version_id") == F.col("_rv"))
+        if registry_of is not None:
+            e = e.join(small_side(registry_of), "file_id")
+            same = same & (F.col("registry_at") == F.col("_ra"))
+        e = e.join(exact, same, "left")
         e = e.join(in_place, ["file_id", "element_id"], "left")
-        e = e.join(by_name, "family_name", "left").join(by_ids, ["family_id", "family_version_id"], "left")
+        e = e.join(by_name, [*at, "family_name"], "left").join(by_ids, [*at, "family_id", "family_version_id"], "left")
         # One row per distinct family name: written first and broadcast by size, so a family used
         # by most elements does not skew a shuffle of the elements on its name.
         copies = small_side(materialize(self.family_copies))
@@ -586,7 +597,7 @@ class Audit:
         key = F.concat_ws("_", text_or_empty("family_name"), text_or_empty("family_id"),
                           text_or_empty("family_version_id"))
         return e.select("project_id", "file_id", "element_id", "family_name", "family_id", "family_version_id",
-                        status.alias("status_family"), key.alias("family_unique_key"), "filtration", "section")
+                        status.alias("status_family"), key.alias("family_unique_key"), "filtration", "section", *at)
 
     @cached_property
     def family_statuses(self) -> DataFrame:

@@ -7,6 +7,7 @@ once per instance of its type, so counts are multiplied instead of rows being co
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
@@ -17,7 +18,7 @@ from pyspark.sql.window import Window
 from plumbline import rules
 from plumbline.functions.values import render_value, round2
 from plumbline.operators.copies import suffix_chains
-from plumbline.operators.graph import chain_roots, reachability
+from plumbline.operators.graph import chain_roots, cyclic_groups, reachability
 from plumbline.operators.joins import materialize, small_side
 from plumbline.plans import scores
 from plumbline.plans.attempts import write_attempt
@@ -356,9 +357,10 @@ def _type_fills(audit: Audit) -> DataFrame:
 
 
 def _fill_rates(elements: DataFrame, filled: DataFrame) -> DataFrame:
-    per_category = elements.groupBy("project_id", "category_name").agg(F.count("*").alias("elements"))
+    per_category = elements.groupBy(F.col("project_id").alias("_p"), F.col("category_name").alias("_c")).agg(F.count("*").alias("elements"))
     rate = F.least(F.lit(1.0), F.col("filled") / F.col("elements"))
-    return filled.join(per_category, ["project_id", "category_name"]).select(
+    same = (F.col("project_id") == F.col("_p")) & F.col("category_name").eqNullSafe(F.col("_c"))
+    return filled.join(per_category, same).select(
         "project_id", "category_name", "parameter_name", "elements", F.col("filled").cast("long"), rate.alias("fill_rate"))
 
 
@@ -385,6 +387,28 @@ def parameter_fill_rates(audit: Audit) -> DataFrame:
     return _fill_rates(elements, inherited.unionByName(only_own).groupBy(*group).agg(F.sum("filled").alias("filled")))
 
 
+def expected_parameters(audit: Audit, min_share: float = 0.9) -> DataFrame:
+    """Elements without a filled value of a parameter that `min_share` of their category's elements have filled.
+
+    Each element's filled names are taken from the expected ones of its category, so there is one row per element and
+    not one per element and expected name.
+    """
+    rates = parameter_fill_rates(audit).where(F.col("fill_rate") >= min_share)
+    expected = materialize(rates.groupBy(F.col("project_id").alias("_p"), F.col("category_name").alias("_c")).agg(
+        F.map_from_entries(F.collect_list(F.struct("parameter_name", "fill_rate"))).alias("_rates")))
+    elements = _counted_elements(audit).join(
+        small_side(expected), (F.col("project_id") == F.col("_p")) & F.col("category_name").eqNullSafe(F.col("_c")))
+    by_type = _type_fills(audit).where("filled").groupBy("file_id", "type_id").agg(F.collect_set("parameter_name").alias("_names"))
+    inherited = elements.select("file_id", "element_id", F.explode("types").alias("type_id")).join(
+        by_type, ["file_id", "type_id"]).groupBy("file_id", "element_id").agg(F.flatten(F.collect_list("_names")).alias("_inherited"))
+    own = _named_fills(audit, audit._instance_raw()).where("filled").groupBy("file_id", "element_id").agg(F.collect_set("parameter_name").alias("_own"))
+    none = F.array().cast("array<string>")
+    missing = F.array_except(F.array_except(F.map_keys("_rates"), F.coalesce("_own", none)), F.coalesce("_inherited", none))
+    return elements.join(own, ["file_id", "element_id"], "left").join(inherited, ["file_id", "element_id"], "left").select(
+        "project_id", "file_id", "element_id", "category_name", "_rates", F.explode(missing).alias("parameter_name")).withColumn(
+        "fill_rate", F.col("_rates")[F.col("parameter_name")]).drop("_rates")
+
+
 def approx_parameter_fill_rates(audit: Audit, lg_config_k: int = 14) -> DataFrame:
     """Fill rates from sketches: one of the elements of each type, merged for every name the type
     fills, and one of the elements that carry a value themselves. No value is grouped by element."""
@@ -557,40 +581,93 @@ def category_roots(src: Sources) -> DataFrame:
         "category_id", F.col("root").alias("root_category_id"), "root_name", "depth")
 
 
-def linked_model_reach(audit: Audit) -> DataFrame:
+def _links_between_models(audit: Audit) -> DataFrame:
+    """Distinct (project_id, src, dst): the model `src` links the model `dst` of the same project."""
     links = audit._link_elements.where(F.col("type_name").isNotNull()).select(
         "project_id", F.col("file_id").alias("src"), F.col("type_name").alias("_target"))
     targets = audit.project_files.where(F.col("file_name").isNotNull()).select(
         "project_id", F.col("file_id").alias("dst"),
         F.concat(F.col("file_name"), F.lit(rules.LINK_FILE_SUFFIX)).alias("_target"))
-    edges = links.join(targets, ["project_id", "_target"]).select("project_id", "src", "dst").distinct()
-    reach = reachability(edges, scope=["project_id"], src="src", dst="dst")
+    return links.join(targets, ["project_id", "_target"]).select("project_id", "src", "dst").distinct()
+
+
+def linked_model_reach(audit: Audit) -> DataFrame:
+    reach = reachability(_links_between_models(audit), scope=["project_id"], src="src", dst="dst")
     return reach.select("project_id", F.col("src").alias("file_id"), F.col("dst").alias("reached_file_id"), "hops")
 
 
+def link_cycles(audit: Audit) -> DataFrame:
+    """Links between models that reach each other through links, by group of such models."""
+    links = materialize(_links_between_models(audit))
+    groups = materialize(cyclic_groups(links))
+    models = groups.groupBy("component").agg(F.count("*").alias("models"))
+    ends = lambda side: small_side(groups.select(F.col("node").alias(side), F.col("component").alias(f"_{side}")))
+    return links.join(ends("src"), "src").join(ends("dst"), "dst").where("_src = _dst").join(
+        models, F.col("_src") == F.col("component")).select(
+        "project_id", F.col("component").alias("cycle_id"), F.col("src").alias("file_id"), F.col("dst").alias("linked_file_id"), "models")
+
+
+MATRIX_KEYS = ["project_id", "file_id", "element_id", "category_name"]
+
+
+def _matrix_values(audit: Audit, elements: DataFrame) -> DataFrame:
+    """(category_name, file_id, element_id, parameter_name, value) of the elements' named parameters."""
+    return audit.named_parameter_values.where(F.col("parameter_name").isNotNull()).select(
+        "file_id", "element_id", "parameter_name", "value").join(
+        elements.select("file_id", "element_id", "category_name").distinct(), ["file_id", "element_id"])
+
+
+def _matrix(elements: DataFrame, values: DataFrame, names: list[str]) -> DataFrame:
+    """A row per element and a column per parameter name; names that differ only in case from an earlier one or a key get a number."""
+    columns = _unique_columns(names, MATRIX_KEYS)
+    wide = values.groupBy("file_id", "element_id").pivot("parameter_name", names).agg(F.min("value")) if names else \
+        values.select("file_id", "element_id").distinct()
+    return elements.join(wide.toDF("file_id", "element_id", *columns), ["file_id", "element_id"], "left").select(
+        *MATRIX_KEYS, *[F.col(f"`{c.replace('`', '``')}`") for c in columns])
+
+
 def element_parameter_matrix(audit: Audit, category_name: str | None = None) -> DataFrame:
     """One row per counted element of a category, one column per parameter name (smallest value when several).
 
-    Without a category, the one with the most elements. Columns are the names found in the
-    category; names that differ only in case from an earlier one or a key get a number.
+    Without a category, the one with the most elements. Columns are the names found in the category.
     """
-    keys = ["project_id", "file_id", "element_id", "category_name"]
-    elements = _counted_elements(audit).select(*keys)
+    elements = _counted_elements(audit).select(*MATRIX_KEYS)
     if category_name is None:
         largest = elements.where(F.col("category_name").isNotNull()).groupBy("category_name").count().orderBy(
             F.desc("count"), "category_name").first()
         category_name = largest["category_name"] if largest else ""
     elements = elements.where(F.col("category_name") == category_name)
-    values = audit.named_parameter_values.where(F.col("parameter_name").isNotNull()).join(
-        elements.select("file_id", "element_id"), ["file_id", "element_id"], "left_semi").select(
-        "file_id", "element_id", "parameter_name", "value")
-    values = materialize(values)
-    names = sorted(r["parameter_name"] for r in values.select("parameter_name").distinct().collect())
-    columns = _unique_columns(names, keys)
-    wide = values.groupBy("file_id", "element_id").pivot("parameter_name", names).agg(F.min("value")) if names else \
-        values.select("file_id", "element_id").distinct()
-    return elements.join(wide.toDF("file_id", "element_id", *columns), ["file_id", "element_id"], "left").select(
-        *keys, *[F.col(f"`{c.replace('`', '``')}`") for c in columns])
+    values = materialize(_matrix_values(audit, elements))
+    return _matrix(elements, values, sorted(r["parameter_name"] for r in values.select("parameter_name").distinct().collect()))
+
+
+def element_parameter_matrices(audit: Audit, output_dir: str, parallelism: int = 4) -> DataFrame:
+    """Write the matrix of every category with counted elements; the list of these tables with their sizes.
+
+    The values are read once and laid out by category, so each table reads its own part only. A category without a
+    name has a table too.
+    """
+    spark = audit.src.model_files.sparkSession
+    elements, values = _counted_elements(audit).select(*MATRIX_KEYS), f"{output_dir}/values"
+    long = _matrix_values(audit, elements).withColumn("_category", F.xxhash64("category_name"))
+    long.write.partitionBy("_category").parquet(values)
+    long = spark.read.schema(long.schema).parquet(values)
+    names: dict[str | None, list[str]] = {r["category_name"]: [] for r in elements.select("category_name").distinct().collect()}
+    for r in long.select("category_name", "parameter_name").distinct().orderBy("parameter_name").collect():
+        names[r["category_name"]].append(r["parameter_name"])
+
+    def write(item: tuple[int, str | None]) -> tuple[str | None, str, int]:
+        number, category = item
+        path, own = f"{output_dir}/category={number}", F.col("category_name").eqNullSafe(F.lit(category))
+        of_category = long.where((F.col("_category") == F.xxhash64(F.lit(category).cast("string"))) & own)
+        _matrix(elements.where(own), of_category, names[category]).write.parquet(path)
+        return category, path, len(names[category])
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        written = list(pool.map(write, enumerate(sorted(names, key=lambda c: (c is not None, c)))))
+    tables = spark.createDataFrame(written, "_name string, path string, parameters int")
+    return elements.groupBy("category_name").agg(F.count("*").alias("elements")).join(
+        F.broadcast(tables), F.col("category_name").eqNullSafe(F.col("_name"))).select("category_name", "elements", "parameters", "path")
 
 
 def _unique_columns(names: list[str], taken: list[str]) -> list[str]:

@@ -235,6 +235,20 @@ def test_element_matrix_of_a_category(spark):
         (1, 11, first, "Стены", "г", "в", "а"), (1, 11, second, "Стены", None, None, None)]
 
 
+def test_element_matrices_of_all_categories(spark, sf001, tmp_path):
+    elements = jobs.element_categories(spark, sf001).where("filtration").select("category_name", "file_id", "element_id").distinct()
+    counts = {r["category_name"]: r["count"] for r in elements.groupBy("category_name").count().collect()}
+    tables = jobs.element_parameter_matrices(spark, sf001, str(tmp_path / "out")).collect()
+    assert {r["category_name"]: r["elements"] for r in tables} == counts
+    largest = max(tables, key=lambda r: (r["elements"], r["category_name"]))
+    for r in tables:
+        table = spark.read.parquet(r["path"])
+        assert len(table.columns) == 4 + r["parameters"] and {x["category_name"] for x in table.select("category_name").collect()} == {r["category_name"]}
+    one = jobs.element_parameter_matrix(spark, sf001, largest["category_name"])
+    assert sorted(map(str, one.collect())) == sorted(map(str, spark.read.parquet(largest["path"]).select(
+        [f"`{c}`" for c in one.columns]).collect()))
+
+
 def test_fill_rates_of_values_set_on_types_and_elements(spark):
     b = SourceBuilder()
     b.project(1, "Дом")
