@@ -1,8 +1,9 @@
 """Similarity join of texts on their word n-grams: MinHash bands find candidates, full sets decide.
 
 Texts with the same n-gram set form one variant. Variants that share a band of MinHash values are
-candidates; the connected groups of candidates are then compared on their full sets. A group of
-any size is cut into blocks, and a task compares two blocks and returns counts and one edge per
+candidates; the connected groups of candidates are then compared on their full sets. Each text moves once, to
+meet one text of its group; from then on the n-grams in which it differs from that one stand for it, few among near
+copies. A group of any size is cut into blocks, and a task compares two blocks and returns counts and one edge per
 variant, never pairs. So the work on a large group is spread out, and its result grows with its size only.
 """
 
@@ -139,15 +140,13 @@ def common_ngrams(sets: list[np.ndarray]) -> np.ndarray:
     return common.reshape(n, n)
 
 
-def compare(ids: list[int], sides: list[int], copies: list[int], sets: list[np.ndarray], threshold: float,
+def compare(ids: list[int], sides: list[int], copies: list[int], sizes: np.ndarray, common: np.ndarray, threshold: float,
             across: bool) -> Iterator[tuple]:
     """(variant, another of its class or itself, texts linked to it) within a pair of blocks.
 
-    `sides` tells the blocks apart. Between two blocks (`across`) only pairs across count, since each block
+    `sizes` are those of the n-gram sets and `common` those of their intersections. `sides` tells the blocks apart. Between two blocks (`across`) only pairs across count, since each block
     is compared with itself elsewhere; one of the two can be empty.
     """
-    sizes = np.array([len(s) for s in sets], "f4")
-    common = common_ngrams(sets)
     linked = common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-3
     np.fill_diagonal(linked, False)
     if across:
@@ -165,7 +164,33 @@ def compare(ids: list[int], sides: list[int], copies: list[int], sets: list[np.n
     yield from zip(ids, (ids[r] for r in root.tolist()), n_links.tolist(), strict=True)
 
 
-def _verified(members: DataFrame, threshold: float, n: int) -> DataFrame:
+def differences(members: DataFrame, n: int) -> DataFrame:
+    """`members` with `more` and `less`, the n-grams that a text has and its group's first text lacks, and the other way
+    round, and `first_n`, the size of the first text's set, in place of the texts `_text` and `_first`."""
+    kept = [c for c in members.columns if c not in ("_text", "_first")]
+
+    def task(batches):
+        first, known = None, np.zeros(0, "u8")
+        for batch in batches:
+            texts, firsts = batch.column("_text").to_pylist(), batch.column("_first").to_pylist()
+            for part in groups(texts):
+                found = []
+                for grams, text in zip(ngram_sets(texts[part], n), firsts[part], strict=True):
+                    if text != first:
+                        first, known = text, ngram_sets([text], n)[0]
+                    found.append((np.setdiff1d(grams, known, assume_unique=True).view("i8"),
+                                  np.setdiff1d(known, grams, assume_unique=True).view("i8"), len(known)))
+                more, less, sizes = zip(*found, strict=True)
+                own = batch.select(kept).slice(part.start, part.stop - part.start)
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.array(more, pa.list_(pa.int64())), pa.array(less, pa.list_(pa.int64())), pa.array(sizes, pa.int64())],
+                    [*kept, "more", "less", "first_n"])
+
+    schema = ", ".join(f"{c} {members.schema[c].dataType.simpleString()}" for c in kept)
+    return members.select(*kept, "_text", "_first").mapInArrow(task, f"{schema}, more array<long>, less array<long>, first_n long")
+
+
+def _verified(members: DataFrame, threshold: float) -> DataFrame:
     """Runs `compare` on the rows of each (component, low, high), which lie together in order."""
     def rows(batches):
         for batch in batches:
@@ -174,16 +199,19 @@ def _verified(members: DataFrame, threshold: float, n: int) -> DataFrame:
     def task(batches):
         found = []
         for (_, low, high), block in groupby(rows(batches), key=lambda r: r[:3]):
-            *_, ids, sides, copies, texts = zip(*block, strict=True)
-            sets = [s for part in groups(list(texts)) for s in ngram_sets(list(texts[part]), n)]
-            found += compare(ids, sides, copies, sets, threshold, low != high)
+            *_, ids, sides, copies, first_n, more, less = zip(*block, strict=True)
+            more, less = ([np.array(grams, "i8") for grams in side] for side in (more, less))
+            lacking, added = np.array([len(g) for g in less], "f8"), np.array([len(g) for g in more], "f8")
+            # What both have of the first text's set, and what both have besides.
+            common = first_n[0] - lacking[:, None] - lacking[None, :] + common_ngrams(less) + common_ngrams(more)
+            found += compare(ids, sides, copies, first_n[0] - lacking + added, common, threshold, low != high)
             if len(found) >= 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b", "n_links"])
                 found = []
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b", "n_links"])
 
-    ordered = members.select("component", "low", "high", "variant", "side", "copies", "_text").repartition(
+    ordered = members.select("component", "low", "high", "variant", "side", "copies", "first_n", "more", "less").repartition(
         "component", "low", "high").sortWithinPartitions("component", "low", "high")
     return ordered.mapInArrow(task, "a long, b long, n_links long")
 
@@ -221,11 +249,15 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", thre
     # The text of one row per variant is read again; that is less to move than all sets.
     texts = source.join(small_side(placed.select("_text_id")), "_text_id", "left_semi").groupBy("_text_id").agg(
         F.min("_text").alias("_text"))
+    members = materialize(texts.join(placed, "_text_id").drop("_text_id"))
+    # The smallest variant gives its group the number.
+    firsts = small_side(members.where("variant = component").select("component", F.col("_text").alias("_first")))
+    differing = materialize(differences(members.join(firsts, "component"), n))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pairs = texts.join(placed, "_text_id").select("*", others).select(
+    pairs = differing.select("*", others).select(
         "component", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
-        "variant", "side", "copies", "_text")
-    found = materialize(_verified(pairs, threshold, n))
+        "variant", "side", "copies", "first_n", "more", "less")
+    found = materialize(_verified(pairs, threshold))
 
     links = found.groupBy("a").agg(F.sum("n_links").alias("n_links"))
     classes = components(found.select("a", "b")).join(links.withColumnRenamed("a", "node"), "node")
