@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.plans import changes, reports, runs, scores, trends
+from plumbline.plans import changes, reports, runs, scores, trends, worklists
 from plumbline.operators.joins import materialize
 from plumbline.plans.attempts import has_table, write_attempt
 from plumbline.plans.audit import Audit, timestamp_literal
@@ -20,7 +20,7 @@ from plumbline.plans.section_model import file_section_model as _file_section_mo
 from plumbline.session import work_dir
 from plumbline.sources import ingest
 from plumbline.sources.registry_files import newest_readable
-from plumbline.streaming import export_counts, scorecard_stream
+from plumbline.streaming import export_counts, overdue_exports, scorecard_stream
 
 
 def audit_of(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> Audit:
@@ -230,6 +230,7 @@ def scorecard(spark: SparkSession, source_dir: str, run_ts: datetime | None = No
 weekly_scorecard = runs.weekly_scorecard
 scorecard_streaming = scorecard_stream.scorecard_streaming
 weekly_export_counts_streaming = export_counts.weekly_export_counts_streaming
+overdue_exports_streaming = overdue_exports.overdue_exports_streaming
 project_scorecard = runs.project_scorecard
 scorecard_history_merge = runs.scorecard_history_merge
 scorecard_history_backfill = runs.scorecard_history_backfill
@@ -437,6 +438,11 @@ def scorecard_by_region(spark: SparkSession, source_dir: str, run_ts: datetime |
     return reports.scorecard_by_region(audit_of(spark, source_dir, run_ts))
 
 
+def scorecard_cube(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Scorecard totals by region, housing class and section, with all subtotals."""
+    return reports.scorecard_cube(audit_of(spark, source_dir, run_ts))
+
+
 def section_owner_scorecard(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Scorecard rows with the party responsible for the section."""
     return reports.section_owner_scorecard(audit_of(spark, source_dir, run_ts))
@@ -525,3 +531,30 @@ def expected_parameters(spark: SparkSession, source_dir: str, min_share: float =
 def score_shift_points(spark: SparkSession, source_dir: str, min_runs: int = 3) -> DataFrame:
     """Runs after which the errors of a project's section settled at another level."""
     return trends.score_shift_points(spark.read.parquet(f"{source_dir}/scorecard_history.parquet"), min_runs)
+
+
+def portfolio_quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors of the whole portfolio per run and section; projects that a run withheld count with their latest scores."""
+    history = spark.read.parquet(f"{source_dir}/scorecard_history.parquet")
+    return trends.portfolio_quality_trend(history, audit_of(spark, source_dir).active_projects)
+
+
+# ---------------------------------------------------------------- work lists
+def open_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Findings still open in current models, who is responsible, and since which export they have stood."""
+    return worklists.open_findings(audit_of(spark, source_dir))
+
+
+def undelivered_sections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sections that a team is assigned to but that have no model yet."""
+    return worklists.undelivered_sections(audit_of(spark, source_dir))
+
+
+def family_replacement_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The approved registry family that should replace each family lowering a model's family score."""
+    return worklists.family_replacement_plan(audit_of(spark, source_dir))
+
+
+def parameter_migration_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-standard parameters of every model and the registered parameters that should take over their values."""
+    return worklists.parameter_migration_plan(audit_of(spark, source_dir))

@@ -200,8 +200,8 @@ def finding_counts_by_file(audit: Audit) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------- families
-def finding_changes(audit: Audit) -> DataFrame:
-    """Distinct findings of every re-exported model that are new, fixed or remaining since its previous export."""
+def distinct_findings(audit: Audit) -> DataFrame:
+    """(_file, check, subject) of every finding, once per file; the subject is what the finding is about."""
     found = [
         ("level_missing", audit.levels_not_in_master, "name"),
         ("level_mismatch", audit.level_name_mismatches, "name"),
@@ -211,10 +211,15 @@ def finding_changes(audit: Audit) -> DataFrame:
         ("export_view", audit.export_view_findings.where("type_error <> ''"), "type_error"),
         ("coordinates", audit.coordinate_findings.where(F.col("presence_of_errors") == rules.ERRORS_PRESENT), None),
     ]
-    findings = materialize(reduce(DataFrame.unionByName, [
+    return materialize(reduce(DataFrame.unionByName, [
         rows.select(F.col("file_id").alias("_file"), F.lit(check).alias("check"),
                     (F.col(subject).cast("string") if subject else F.lit("")).alias("subject")).distinct()
         for check, rows, subject in found]))
+
+
+def finding_changes(audit: Audit) -> DataFrame:
+    """Distinct findings of every re-exported model that are new, fixed or remaining since its previous export."""
+    findings = distinct_findings(audit)
     versions = _ordered_versions(audit.src.model_files).where(F.col("_prev").isNotNull()).select(
         "project_id", "file_name", "file_id", F.col("_prev").alias("prev_file_id"))
     versions = small_side(materialize(versions))
@@ -710,6 +715,21 @@ def scorecard_by_region(audit: Audit) -> DataFrame:
         F.avg("correct_family").alias("correct_family_avg"))
 
 
+def scorecard_cube(audit: Audit) -> DataFrame:
+    """Scorecard totals for every combination of region, housing class and section, subtotals included, in one pass.
+
+    `totals_over` lists the dimensions that a row sums over, so a subtotal differs from the row of projects without a
+    region or class, where the dimension is null too.
+    """
+    dimensions = ["region", "housing_class", "section"]
+    match = _assignment_match(audit).select("project_id", "region", "housing_class")
+    over = F.array_compact(F.array(*[F.when(F.grouping(d) == 1, F.lit(d)) for d in dimensions]))
+    return scores.scorecard(audit).join(match, "project_id", "left").cube(*dimensions).agg(
+        over.alias("totals_over"), F.count_distinct("project_id").alias("projects"),
+        *[F.sum(c).cast("long").alias(c) for c in scores.SCORECARD_COLUMNS[3:8]],
+        F.avg("correct_family").alias("correct_family_avg"))
+
+
 def section_owner_scorecard(audit: Audit) -> DataFrame:
     card = scores.scorecard(audit)
     m = _assignment_match(audit)

@@ -8,6 +8,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from plumbline.operators.joins import materialize, small_side
 
 ERRORS = ("errors_coordinates", "errors_levels", "errors_navisworks", "errors_ws_links", "errors_checking_parameters")
 PENALTY = 3.0   # of a further level, in noise variances times the logarithm of the number of runs
@@ -67,3 +70,34 @@ def score_shift_points(history: DataFrame, min_runs: int = 3) -> DataFrame:
 
     return series.groupBy("project_id", "section").applyInPandas(
         cut, f"project_id {kinds['project_id']}, section string, shifted_at {kinds['datetime']}, level_before double, level_after double")
+
+
+def portfolio_quality_trend(history: DataFrame, active_projects: DataFrame) -> DataFrame:
+    """Errors of the whole portfolio per run and section, each project with its latest scorecard row until then.
+
+    A row counts from its run until the project's next one, so a section's totals change by the difference between a
+    row and the one before it. The differences are summed per run first; the running totals then take one row per run
+    and section, however many projects there are. Family shares are summed as decimals, which leaves no rounding behind.
+    """
+    share = F.col("correct_family").cast("decimal(28,18)")
+    measures = {**{c: F.col(c) for c in ERRORS}, "_share": share, "_shares": share.isNotNull().cast("long")}
+    rows = history.join(small_side(active_projects.select("project_id").distinct()), "project_id", "left_semi").groupBy(
+        "datetime", "project_id", "section").agg(F.max(F.struct(*ERRORS, "correct_family")).alias("_row")).select(
+        "datetime", "project_id", "section", "_row.*")
+    series = Window.partitionBy("project_id", "section").orderBy("datetime")
+    filled = rows.select("datetime", "project_id", "section", *[F.coalesce(c, F.lit(0)).alias(name) for name, c in measures.items()])
+    steps = filled.select("datetime", "section", (F.row_number().over(series) == 1).cast("long").alias("_first"),
+                          *[(F.col(c) - F.coalesce(F.lag(c).over(series), F.lit(0))).alias(c) for c in measures])
+    changes = steps.groupBy("datetime", "section").agg(
+        F.count(F.lit(1)).alias("_own"), F.sum("_first").alias("_first"), *[F.sum(c).alias(c) for c in measures])
+    runs = materialize(changes)
+    grid = runs.select("section").distinct().withColumn("_runs", runs.agg(F.collect_set("datetime")).scalar()).select(
+        F.explode("_runs").alias("datetime"), "section")
+    total = Window.partitionBy("section").orderBy("datetime")
+    summed = grid.alias("g").join(runs.alias("r"), (F.col("g.datetime") == F.col("r.datetime")) & F.col("g.section").eqNullSafe(
+        F.col("r.section")), "left").select("g.*", F.coalesce("_own", F.lit(0)).alias("_own"), "_first", *measures)
+    summed = summed.select("datetime", "section", "_own", *[F.sum(c).over(total).alias(c) for c in ("_first", *measures)])
+    return summed.where("_first > 0").select(
+        "datetime", "section", F.col("_first").alias("projects"), (F.col("_first") - F.col("_own")).alias("carried"),
+        *[F.col(c).cast("long").alias(c) for c in ERRORS],
+        F.when(F.col("_shares") > 0, F.col("_share").cast("double") / F.col("_shares")).alias("correct_family_avg"))
