@@ -24,6 +24,8 @@ from plumbline.llm.words import WordTable, groups
 
 MARK = "▁"
 NORMAL, USER, BYTE = 1, 4, 6
+# Most merges, word stems and words that a worker keeps at hand; rare words fill them, so larger ones take memory and save little.
+MOST_WEIGHTS, MOST_STEMS, MOST_WORDS = 131_072, 65_536, 500_000
 SCHEMA = "_key {kind}, ids array<int>, n_pieces long, decoded string"
 
 
@@ -49,12 +51,12 @@ class PieceTransducer:
         self.output = [b"" if p.type not in (NORMAL, USER, BYTE) else bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
                        else p.piece.replace(MARK, " ").encode() for p in model.pieces]
         self.edges = lru_cache(maxsize=None)(self._edges)  # one entry for each piece at most
-        self.weight = lru_cache(maxsize=500_000)(self._weight)
+        self.weight = lru_cache(maxsize=MOST_WEIGHTS)(self._weight)
         # Characters that stand next to each other in some piece; between others no piece can span.
         self.pairs = {p[i:i + 2] for p in self.arcs for i in range(len(p) - 1)}
-        self.stem = lru_cache(maxsize=300_000)(self.path)
-        self.words = WordTable(lambda words: [pack(f"<{len(x)}i", *x) for x in map(self.word, words)])
-        self.runs = WordTable(lambda runs: [pack(f"<{len(x)}i", *x) for x in map(self.path, runs)])
+        self.stem = lru_cache(maxsize=MOST_STEMS)(self.path)
+        self.words = WordTable(lambda words: [pack(f"<{len(x)}i", *x) for x in map(self.word, words)], MOST_WORDS)
+        self.runs = WordTable(lambda runs: [pack(f"<{len(x)}i", *x) for x in map(self.path, runs)], MOST_WORDS)
 
     def merged(self, text: str, least: int = 1) -> list[str]:
         """`text` after merging, best score first and the leftmost of equals, down to `least` parts."""
