@@ -314,6 +314,19 @@ def test_dangling_references_by_check(spark):
                      ("parameter", 1): 2, ("type_value", 1): 1}
 
 
+def test_fill_rates_of_names_that_types_leave_blank(spark):
+    b = SourceBuilder()
+    b.project(1, "Дом")
+    b.file(11, 1, "Дом_АР")
+    b.rows["parameter_defs"].append((100, 11, "Марка", 0, "0"))
+    b.rows["type_values"].append(text(11, 1, 100, ""))
+    b.typed(11, 1, "Дверь", instance_values=[lambda e: text(11, e, 100, "Д1")])
+    b.typed(11, 1, "Дверь")
+    sources = b.sources(spark)
+    for job in (jobs.parameter_fill_rates, jobs.approx_parameter_fill_rates):
+        assert [tuple(r) for r in job(spark, sources).collect()] == [(1, "Стены", "Марка", 2, 1, 0.5)]
+
+
 def test_reports_of_the_worked_project(spark):
     owners = workbook("Распределение по проектам", "Сводная таблица", ["Краткое наименование", "АР", "Координатор"],
                       [["ПДом1", "Бюро А", "К"]])
