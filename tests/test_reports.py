@@ -327,6 +327,20 @@ def test_fill_rates_of_names_that_types_leave_blank(spark):
         assert [tuple(r) for r in job(spark, sources).collect()] == [(1, "Стены", "Марка", 2, 1, 0.5)]
 
 
+def test_reference_check_looks_up_missing_keys_only(spark, monkeypatch):
+    b = SourceBuilder()
+    b.project(1, "Дом")
+    b.file(11, 1, "Дом_АР")
+    for _ in range(5):
+        b.typed(11, 1, "Дверь", instance_values=[lambda e: text(11, e, P_CATEGORY, "x")])
+    b.rows["instance_values"] += [text(11, 999, P_CATEGORY, "x"), text(11, 999, P_CATEGORY, "y"), text(11, None, P_CATEGORY, "x")]
+    looked_up = []
+    monkeypatch.setattr(reports, "small_side", lambda df: looked_up.append(df.count()) or df)
+    found = jobs.dangling_references(spark, b.sources(spark), tempfile.mkdtemp(prefix="quarantine-")).collect()
+    assert [tuple(r) for r in found] == [("element", 1, 3)]
+    assert sum(looked_up) == 1
+
+
 def test_reports_of_the_worked_project(spark):
     owners = workbook("Распределение по проектам", "Сводная таблица", ["Краткое наименование", "АР", "Координатор"],
                       [["ПДом1", "Бюро А", "К"]])
