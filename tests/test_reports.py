@@ -1,5 +1,6 @@
 """Reports without a SQL statement, checked against brute-force versions."""
 
+import re
 import tempfile
 from collections import deque
 from datetime import datetime
@@ -341,6 +342,24 @@ def test_reference_check_looks_up_missing_keys_only(spark, monkeypatch):
     assert sum(looked_up) == 1
 
 
+def _shuffled_columns(df):
+    """Names of the columns that the plan's exchanges move."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#\d+", " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan))))
+
+
+def test_repeated_rows_with_nulls_and_conflicts(spark):
+    b = SourceBuilder()
+    value = lambda element, number, other: (element, 5, 11, number, None, None, other, None)
+    b.rows["instance_values"] += [value(1, 7, None), value(1, 7, None), value(1, None, 7), value(2, 7, None), value(2, 7, None),
+                                  value(None, 7, None), value(None, 8, None), value(None, 9, None)]
+    report = jobs.repeated_source_rows(spark, b.sources(spark))
+    found = {r["table_name"]: tuple(r)[1:] for r in report.collect()}
+    assert found["instance_values"] == (8, 6, 2, 2) and found["type_values"] == (0, 0, 0, 0)
+    moved = _shuffled_columns(report)
+    assert "parameter_id" in moved and not moved & {"value_str", "as_value_str", "value_double"}
+
+
 def test_reports_of_the_worked_project(spark):
     owners = workbook("Распределение по проектам", "Сводная таблица", ["Краткое наименование", "АР", "Координатор"],
                       [["ПДом1", "Бюро А", "К"]])
