@@ -3,13 +3,15 @@
 A text's strength is a weighted sum of its features; the chance that one text is preferred to another is the logistic
 function of the difference. So the weights follow by logistic loss on feature differences, and no other property of
 the labelled texts, such as how many are good, enters them. The cutoff is the quantile of the strengths that splits
-the labelled texts in the proportion of their labels.
+the labelled texts in the proportion of their labels. All labelled texts take part: they are dealt into blocks, whose pairs
+are summed up by separate tasks in each step of the fit.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 
 from plumbline.operators.joins import materialize
 
-MOST_LABELS = 20_000    # labelled texts that the weights are learned from
+BLOCK = 20_000          # labelled texts whose pairs one task draws
+LEAST_OF_KIND = 100     # texts of the rarer label in each block, for which they are in several blocks
 OPPONENTS = 10          # worse texts that each better one meets
 PENALTY = 1e-3
 CUTOFF = 0.3            # score at the quantile
@@ -54,15 +57,25 @@ def text_features(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).mapInArrow(task, f"_key {kind}, features array<double>")
 
 
-def learn_weights(better: np.ndarray, worse: np.ndarray, opponents: int = OPPONENTS, penalty: float = PENALTY) -> np.ndarray:
-    """Weights under which better rows beat worse ones, by Newton's method on the mean logistic loss of the pairs."""
+def pairs_apart(better: np.ndarray, worse: np.ndarray, opponents: int) -> np.ndarray:
+    """Differences of better rows and the worse ones drawn for them, the same ones in every call."""
     rng = np.random.default_rng(1)
-    apart = np.repeat(better, opponents, axis=0) - worse[rng.integers(0, len(worse), len(better) * opponents)]
-    weights = np.zeros(better.shape[1])
+    return np.repeat(better, opponents, axis=0) - worse[rng.integers(0, len(worse), len(better) * opponents)]
+
+
+def pair_sums(apart: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Number of pairs, slope and curvature of their logistic loss, in one row that can be added up."""
+    lost = 1 / (1 + np.exp(np.clip(apart @ weights, -500, 500)))
+    return np.concatenate([[len(apart)], apart.T @ lost, ((apart * (lost * (1 - lost))[:, None]).T @ apart).ravel()])
+
+
+def fit(sums: Callable[[np.ndarray], np.ndarray], size: int, penalty: float = PENALTY) -> np.ndarray:
+    """Weights with the least mean loss by Newton's method; `sums` gives the `pair_sums` of all pairs at some weights."""
+    weights = np.zeros(size)
     for _ in range(50):
-        lost = 1 / (1 + np.exp(np.clip(apart @ weights, -500, 500)))
-        slope = apart.T @ lost / len(apart) - penalty * weights
-        curve = (apart * (lost * (1 - lost))[:, None]).T @ apart / len(apart) + penalty * np.eye(len(weights))
+        total = sums(weights)
+        slope = total[1:size + 1] / total[0] - penalty * weights
+        curve = total[size + 1:].reshape(size, size) / total[0] + penalty * np.eye(size)
         step = np.linalg.solve(curve, slope)
         weights += step
         if abs(step).max() < 1e-8:
@@ -70,34 +83,74 @@ def learn_weights(better: np.ndarray, worse: np.ndarray, opponents: int = OPPONE
     return weights
 
 
-def strength(labelled: list[tuple[list[float], int]]) -> tuple[np.ndarray, float] | None:
-    """Weights of the raw features and the shift that puts the quantile at 0; None without labels of both kinds."""
-    good = np.array([label == 1 for _, label in labelled], bool)
-    if good.all() or not good.any():
+def learn_weights(better: np.ndarray, worse: np.ndarray, opponents: int = OPPONENTS, penalty: float = PENALTY) -> np.ndarray:
+    """Weights under which better rows beat worse ones, of rows in memory."""
+    apart = pairs_apart(better, worse, opponents)
+    return fit(lambda weights: pair_sums(apart, weights), better.shape[1], penalty)
+
+
+def _blocks(labelled: DataFrame, good: int, bad: int, block: int) -> DataFrame:
+    """(better, worse): features of the labelled texts, dealt into blocks of about `block` texts."""
+    n = -(-(good + bad) // block)
+    copies = [min(n, max(1, -(-LEAST_OF_KIND * n // kind))) for kind in (bad, good)]
+    dealt = labelled.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.when(F.col("_label") == 1, copies[1]).otherwise(copies[0]))))
+    dealt = dealt.select("features", "_label", F.pmod(F.xxhash64("_key", "features") + F.col("_copy"), F.lit(n)).alias("_block"))
+
+    def pack(rows: pa.Table) -> pa.Table:
+        values = np.array(rows["features"].to_pylist(), "f8")
+        better = rows["_label"].to_numpy() == 1
+        return pa.table({"better": pa.array([values[better].tobytes()], pa.binary()),
+                         "worse": pa.array([values[~better].tobytes()], pa.binary())})
+
+    return materialize(dealt.groupBy("_block").applyInArrow(pack, "better binary, worse binary"))
+
+
+def strength(labelled: DataFrame, block: int = BLOCK) -> tuple[np.ndarray, float] | None:
+    """Weights of the raw features and the shift that puts the quantile at 0; None without labels of both kinds.
+
+    `labelled` has _key, features and _label.
+    """
+    size = len(FEATURES)
+    found = labelled.agg(F.count_if(F.col("_label") == 1), F.count("*"), *[F.stddev_pop(F.col("features")[i]) for i in range(size)]).first()
+    good, n, spread = found[0], found[1], np.array(found[2:], float)
+    if good in (0, n):
         return None
-    rows = np.array([f for f, _ in labelled])
-    spread = rows.std(axis=0)
-    scaled = np.divide(rows - rows.mean(axis=0), spread, out=np.zeros_like(rows), where=spread > 0)
-    weights = learn_weights(scaled[good], scaled[~good])
+    blocks = _blocks(labelled, good, n - good, block)
+
+    def sums(weights: np.ndarray) -> np.ndarray:
+        def task(batches):
+            total = np.zeros(1 + size + size * size)
+            for batch in batches:
+                for better, worse in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    if better and worse:
+                        rows = [np.frombuffer(side, "f8").reshape(-1, size) for side in (better, worse)]
+                        apart = pairs_apart(*rows, OPPONENTS)
+                        total += pair_sums(np.divide(apart, spread, out=np.zeros_like(apart), where=spread > 0), weights)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], ["total"])
+
+        return np.sum([r["total"] for r in blocks.mapInArrow(task, "total array<double>").collect()], axis=0)
+
+    weights = fit(sums, size)
     raw = np.divide(weights, spread, out=np.zeros_like(weights), where=spread > 0)
-    return raw, -float(np.quantile(rows @ raw, 1 - good.mean()))
+    # The quantile lies between two neighbours in the order of all strengths.
+    place = (n - good) / n * (n - 1)
+    around = [(int(place) + 0.5) / n, min(int(place) + 1.5, n - 0.5) / n]
+    low, high = labelled.agg(F.percentile_approx(_total(raw, 0.0), around, 100_000)).first()[0]
+    return raw, -(low + (place - int(place)) * (high - low))
 
 
 def score(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-          most_labels: int = MOST_LABELS, cutoff: float = CUTOFF) -> DataFrame:
+          cutoff: float = CUTOFF, block: int = BLOCK) -> DataFrame:
     """Key and score (0 to 1, higher for better texts) of every row of `docs`.
 
     `labels` has the key and the label (1 better, 0 worse; null: not used; of several for a key the smallest). The
-    weights are learned from `most_labels` labelled rows at most, drawn by hash; all rows are scored. At the
+    weights are learned from all labelled rows, in blocks of about `block` rows. At the
     quantile the score is `cutoff`. Null and empty texts are scored like any other. Without labels of both kinds
     every score is 0.5. Rows that share a key are scored one by one; further columns are ignored.
     """
     described = materialize(text_features(docs, key, text))
     marks = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.min(label).alias("_label"))
-    one_in = max(1, -(-marks.count() // most_labels))
-    drawn = described.join(marks, "_key").where(F.pmod(F.xxhash64("_key", "features"), F.lit(one_in)) == 0).select(
-        "features", "_label").limit(most_labels)
-    model = strength([tuple(r) for r in drawn.collect()])
+    model = strength(materialize(described.join(marks, "_key")), block)
     return described.select(F.col("_key").alias(key), _score(model, cutoff).alias("score"))
 
 
@@ -105,5 +158,8 @@ def _score(model: tuple[np.ndarray, float] | None, cutoff: float) -> Column:
     if model is None:
         return F.lit(0.5)
     weights, shift = model
-    total = sum((F.col("features")[i] * float(w) for i, w in enumerate(weights)), F.lit(shift + math.log(cutoff / (1 - cutoff))))
-    return 1 / (1 + F.exp(-F.greatest(F.lit(-700.0), total)))
+    return 1 / (1 + F.exp(-F.greatest(F.lit(-700.0), _total(weights, shift + math.log(cutoff / (1 - cutoff))))))
+
+
+def _total(weights: np.ndarray, start: float) -> Column:
+    return sum((F.col("features")[i] * float(w) for i, w in enumerate(weights)), F.lit(float(start)))

@@ -47,3 +47,17 @@ def test_odd_texts_have_scores(spark, docs):
     scores = preference.score(table, labels).collect()
     assert len(scores) == 7 and all(0 <= r["score"] <= 1 for r in scores)
     assert preference.score(table.limit(0), labels).collect() == []
+
+
+def test_all_labelled_texts_are_learned_from(spark, docs):
+    rows = [(i, junk(i) if i % 50 == 0 else prose(i)) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 50 > 0)) for i in range(600)], "doc_id long, quality int")
+    described = preference.text_features(docs(*rows), "doc_id", "text").join(labels.toDF("_key", "_label"), "_key")
+    packed = preference._blocks(described, 588, 12, 100).collect()
+    seen = {kind: {row.tobytes() for r in packed for row in np.frombuffer(r[kind], "f8").reshape(-1, 13)} for kind in ("better", "worse")}
+    text = dict(rows)
+    for kind, label in (("better", 1), ("worse", 0)):
+        assert seen[kind] == {np.array(preference.features(text[i])).tobytes() for i in range(600) if int(i % 50 > 0) == label}
+    assert len(packed) == 6 and all(r["worse"] for r in packed)
+    found = {r["doc_id"]: r["score"] for r in preference.score(docs(*rows), labels, block=100).collect()}
+    assert max(found[i] for i in range(0, 600, 50)) < preference.CUTOFF <= min(found[i] for i in range(600) if i % 50)
