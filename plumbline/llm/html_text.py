@@ -6,8 +6,8 @@ agree in their first SPAN words are neighbours in the sorted suffix array, so gr
 every string that pages share, however many pages the host has. A string on at least half of them is
 boilerplate of the host; the words that no such string covers stay.
 
-Most hosts share no long string, so first only the suffixes with the smallest hash among WINDOW neighbours are compared.
-Two pages with the same SPAN + WINDOW - 1 words in a row have one of these in common for sure.
+Most hosts share no such string, so first only one bit for each suffix's hash is compared, in windows of pages. A string on half
+of a host's pages is on half of those in some window, and so is its bit: no host with such a string is missed.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from plumbline.llm.words import WordTable, groups
 from plumbline.operators.joins import materialize, small_side
 
 SPAN = 6          # words
-WINDOW = 19       # suffixes
+WINDOW = 1000     # pages of a host whose bits one task counts at once
+BITS = 8192       # of a page
 SHARE = 0.5       # of a host's pages that a string of the host is on
 LEAST_PAGES = 10  # that it is on at least
 COPY = 0.9        # share of a page's words in such strings from which the page is a copy of others
@@ -133,24 +134,26 @@ def candidate_text(html: str) -> str:
     return " ".join("".join(inside if has_article else outside).split())
 
 
-def _candidates(pages: DataFrame, key: str, url: str, html: str, span: int, window: int) -> DataFrame:
-    """(_key, url, text, sample): the candidate text and, of every `window` suffixes in a row, the least hash."""
+def _candidates(pages: DataFrame, key: str, url: str, html: str, span: int) -> DataFrame:
+    """(_key, url, text, bits): the candidate text and the bits of all its suffixes; null for texts without any."""
     kind = pages.schema[key].dataType.simpleString()
 
-    def sample(words: np.ndarray) -> np.ndarray:
+    def bits(words: np.ndarray) -> bytes | None:
         suffixes = ngram_codes(words, span)
-        return np.unique(np.lib.stride_tricks.sliding_window_view(suffixes, min(window, len(suffixes))).min(axis=1)) if len(suffixes) else suffixes
+        found = np.zeros(BITS, bool)
+        found[suffixes % BITS] = True
+        return np.packbits(found).tobytes() if len(suffixes) else None
 
     def task(batches):
         for batch in batches:
             texts = [candidate_text(h or "") for h in batch.column(2).to_pylist()]
-            samples = [sample(np.frombuffer(words, "i8")) for part in groups(texts) for words in _words.texts(t.split() for t in texts[part])]
+            marks = [bits(np.frombuffer(words, "i8")) for part in groups(texts) for words in _words.texts(t.split() for t in texts[part])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(samples, pa.list_(pa.int64()))],
-                ["_key", "url", "text", "sample"])
+                [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(marks, pa.binary())],
+                ["_key", "url", "text", "bits"])
 
     return pages.select(F.col(key).alias("_key"), F.col(url).cast("string").alias("url"), F.col(html).alias("html")).mapInArrow(
-        task, f"_key {kind}, url string, text string, sample array<long>")
+        task, f"_key {kind}, url string, text string, bits binary")
 
 
 def _suffixes(text: Column, span: int) -> Column:
@@ -172,6 +175,28 @@ def shared_strings(suffixes: DataFrame, least_pages: int, share: float) -> DataF
         F.col("n") >= F.greatest(F.lit(least_pages), share * F.col("pages"))).select("host", "suffix")
 
 
+def hosts_to_compare(bits: DataFrame, least_pages: int, share: float, window: int) -> DataFrame:
+    """(host): those that may have a string on `least_pages` and a `share` of their pages, from rows (host, page, bits).
+
+    Rows with the same `page` count as one.
+    """
+    pages = materialize(bits.groupBy("host", "page").agg(F.min("bits").alias("bits")), codec="zstd")
+    per_host = pages.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+
+    def common(rows: pa.Table) -> pa.Table:
+        counts = np.zeros(BITS, int)
+        for page in rows["bits"]:
+            counts += np.unpackbits(np.frombuffer(page.as_buffer(), "u1"))
+        whole = rows["pages"][0].as_py() <= window
+        least = max(share * len(rows), least_pages if whole else 0)
+        return rows.select(["host"]).slice(0, int(counts.max() >= least))
+
+    # A host with no more pages than a window has them all in one.
+    place = F.pmod("page", F.ceil(F.col("pages") / window)).alias("window")
+    return pages.join(small_side(per_host), "host").select("host", "pages", "bits", place).groupBy("host", "window").applyInArrow(
+        common, "host long").distinct()
+
+
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", span: int = SPAN,
               window: int = WINDOW, least_pages: int = LEAST_PAGES, share: float = SHARE) -> DataFrame:
     """Key, url, text and n_chars (code points) of every page.
@@ -180,13 +205,13 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     consists of shared strings, as near copies do, keeps its text. So copied pages and articles stay whole.
     Pages without a host are compared with each other. Further columns are ignored.
     """
-    texts = materialize(_candidates(pages, key, url, html, span, window), codec="zstd")
+    texts = materialize(_candidates(pages, key, url, html, span), codec="zstd")
     name = F.xxhash64(host(F.col("url")))
     page = F.xxhash64("text").alias("page")
-    sampled = texts.where(F.size("sample") > 0).select(name.alias("host"), page, F.col("sample").alias("suffixes"))
-    alike = materialize(shared_strings(sampled, least_pages, share).select("host").distinct())
+    marked = texts.where(F.col("bits").isNotNull())
+    alike = materialize(hosts_to_compare(marked.select(name.alias("host"), page, "bits"), least_pages, share, window))
 
-    compared = texts.where(F.size("sample") > 0).select("_key", page, name.alias("host"), _suffixes(F.col("text"), span).alias("suffixes")).join(
+    compared = marked.select("_key", page, name.alias("host"), _suffixes(F.col("text"), span).alias("suffixes")).join(
         small_side(alike), "host", "left_semi")
     distinct = compared.select("host", "page", F.array_distinct("suffixes").alias("suffixes"))
     shared = materialize(shared_strings(distinct, least_pages, share))

@@ -89,3 +89,11 @@ def test_copied_pages_and_articles_keep_their_text(spark):
     found = texts(spark, rows)
     assert all(found[i] == text for i in range(40)) and all(found[100 + i] == f"{text} end {i}" for i in range(40))
     assert all(text in found[200 + i] for i in range(10)) and found[300] == long
+
+
+def test_short_strings_on_half_of_the_pages_go(spark):
+    pages = {i: words(30, 1000 + i) for i in range(40)}
+    short = {h: words(6, f"short {h}") for h in range(8)}
+    rows = [(100 * h + i, f"http://h{h}/", f"<p>{' '.join(text)}</p><p>{' '.join(short[h]) if i % 2 else ''}") for h in short for i, text in pages.items()]
+    found = texts(spark, rows, window=7)
+    assert all(found[100 * h + i] == " ".join(text) for h in short for i, text in pages.items())
