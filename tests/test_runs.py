@@ -8,9 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline import jobs
-from plumbline.plans import runs
+from plumbline.plans import runs, scores
+from plumbline.plans.audit import Audit
 from plumbline.plans.history import merge_run
+from plumbline.sources.tables import Sources
 from plumbline.streaming.export_counts import weekly_export_counts
+from tests.builders import P_IN_PLACE, integer
+from tests.test_golden import RUN, golden
 
 
 def _rows(df):
@@ -223,3 +227,30 @@ def test_streaming_scorecard_follows_its_source(spark, sf001):
     spark.catalog.refreshByPath(folder)
     emptied = _rows(jobs.scorecard_streaming(spark, folder, ts))
     assert emptied == _rows(jobs.scorecard(spark, folder, ts)) != first
+
+
+def test_refreshes_read_no_model_table_again(spark):
+    src = golden(spark)
+    none = src.instance_values.limit(0)
+    models = Audit(src.with_tables(instance_values=none), RUN, none.select("file_id", "parameter_id")).write_model_tables()
+    models.src = Sources(**dict.fromkeys(src.names()))  # any use of a source table would fail now
+    pairs = src.instance_values.select("file_id", "parameter_id").distinct()
+    refreshed = models.with_values(models.value_candidates(src.instance_values), pairs, [1])
+    assert _rows(scores.scorecard(refreshed)) == _rows(scores.scorecard(Audit(src, RUN)))
+
+
+def test_every_refresh_covers_its_batches(spark):
+    src, folder, state = golden(spark), tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp()
+    hatch = src.element_instances.where("file_id = 12 and type_id = 6").first()["element_id"]
+    slices = [src.instance_values.where("file_id = 11"), src.instance_values.where("file_id <> 11"),
+              spark.createDataFrame([integer(12, hatch, P_IN_PLACE, 1)], src.instance_values.schema)]
+    for name in src.names():
+        for part in slices if name == "instance_values" else [src.table(name)]:
+            part.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    last = _rows(jobs.scorecard_streaming(spark, folder, RUN, state_dir=state))
+    values = src.instance_values.limit(0)
+    for version, part in enumerate(slices, start=1):
+        values = values.unionByName(part)
+        expected = _rows(scores.scorecard(Audit(src.with_tables(instance_values=values), RUN)))
+        assert _rows(spark.read.parquet(f"{state}/scorecard/v={version}")) == expected
+    assert last == expected
